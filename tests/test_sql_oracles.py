@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from buildstock.plans import buildings, lake
+from buildstock.plans import buildings, evaluation, lake
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
@@ -36,6 +36,15 @@ CASES = [
     (lake.download_counts_by_file, lake.DOWNLOAD_COUNTS_BY_FILE_SQL),
     (lake.orphan_download_cleanup, lake.ORPHAN_DOWNLOAD_CLEANUP_SQL),
     (lake.region_children, lake.REGION_CHILDREN_SQL),
+    (evaluation.classification_report, evaluation.CLASSIFICATION_REPORT_SQL),
+    (evaluation.binary_type_report, evaluation.BINARY_TYPE_REPORT_SQL),
+    (evaluation.residential_subtype_report, evaluation.RESIDENTIAL_SUBTYPE_REPORT_SQL),
+    (evaluation.regression_metrics, evaluation.REGRESSION_METRICS_SQL),
+    (evaluation.binned_regression_errors, evaluation.BINNED_REGRESSION_ERRORS_SQL),
+    (evaluation.external_height_comparison, evaluation.EXTERNAL_HEIGHT_COMPARISON_SQL),
+    (evaluation.bootstrap_intervals, evaluation.BOOTSTRAP_INTERVALS_SQL),
+    (evaluation.type_confidence_from_subtypes, evaluation.TYPE_CONFIDENCE_FROM_SUBTYPES_SQL),
+    (evaluation.prediction_evaluation, evaluation.PREDICTION_EVALUATION_SQL),
 ]
 
 
