@@ -275,3 +275,121 @@ def repair(parts):
     if usable and out:
         return "repaired", out
     return "removed", None
+
+
+def coverage(a_parts, b_list):
+    """Slab decomposition of A against several polygons B_i.
+
+    Returns (w, in_a, masks): for every elementary y-gap of every slab its
+    area weight, whether it lies in A, and the bitmask of the B_i covering
+    it. Any union of a subset S of the B_i then gives
+    |A ∩ ∪S| = sum(w[in_a & (masks & S != 0)]) and
+    |A ∪ ∪S| = sum(w[in_a | (masks & S != 0)]). At most 62 polygons.
+    """
+    if len(b_list) > 62:
+        raise ValueError("coverage handles at most 62 polygons at once")
+    ea = wkb.edges(a_parts)
+    ebs = [wkb.edges(b) for b in b_list]
+    if len(ea) == 0:
+        return np.zeros(0), np.zeros(0, dtype=bool), np.zeros(0, dtype=np.int64)
+    origin = ea[0, 0:2].copy()
+    shift = np.concatenate([origin, origin])
+    groups = [ea - shift] + [eb - shift if len(eb) else np.zeros((0, 4)) for eb in ebs]
+    owners = np.concatenate([np.full(len(g), k) for k, g in enumerate(groups)]).astype(np.int64)
+    e = np.concatenate(groups)
+    n_owner = len(groups)
+    xs = np.unique(np.concatenate([e[:, 0], e[:, 2], _segment_crossing_xs(e)]))
+    if len(xs) < 2:
+        return np.zeros(0), np.zeros(0, dtype=bool), np.zeros(0, dtype=np.int64)
+    xm = (xs[:-1] + xs[1:]) / 2.0
+    width = np.diff(xs)
+    x1, y1, x2, y2 = e[:, 0], e[:, 1], e[:, 2], e[:, 3]
+    lo, hi = np.minimum(x1, x2), np.maximum(x1, x2)
+    span = (lo[None, :] < xm[:, None]) & (xm[:, None] < hi[None, :])
+    with np.errstate(divide="ignore", invalid="ignore"):
+        slope = (y2 - y1) / (x2 - x1)
+        y = np.where(span, y1[None, :] + (xm[:, None] - x1[None, :]) * slope[None, :], np.nan)
+    order = np.argsort(y, axis=1, kind="stable")
+    ys = np.take_along_axis(y, order, axis=1)
+    own = owners[order]
+    valid = ~np.isnan(ys)
+    toggles = np.zeros(ys.shape + (n_owner,), dtype=np.int64)
+    rows, cols = np.nonzero(valid)
+    toggles[rows, cols, own[rows, cols]] = 1
+    parity = (np.cumsum(toggles, axis=1) % 2)[:, :-1, :]
+    gaps = np.nan_to_num(ys[:, 1:] - ys[:, :-1])
+    w = (gaps * width[:, None]).ravel()
+    in_a = (parity[..., 0] == 1).ravel()
+    bits = (1 << np.arange(n_owner - 1, dtype=np.int64)) if n_owner > 1 else np.zeros(0, dtype=np.int64)
+    masks = (parity[..., 1:].astype(np.int64) * bits).sum(axis=2).ravel() if n_owner > 1 else np.zeros(len(w), dtype=np.int64)
+    keep = w > 0
+    return w[keep], in_a[keep], masks[keep]
+
+
+def best_subset(w, in_a, masks, ids, exhaustive_limit: int = 10):
+    """Subset S of the polygons maximising IoU(A, ∪S); ties -> fewer members,
+    then the lexicographically smaller sorted id list.
+
+    Up to ``exhaustive_limit`` candidates every subset is scored at once.
+    Beyond it, candidates are split into clusters that overlap each other
+    (clusters add up independently) and the ratio is maximised exactly by
+    Dinkelbach iteration over per-cluster subset choices.
+    Returns (member indices, iou).
+    """
+    n = len(ids)
+    if n == 0:
+        return [], 0.0
+    area_a = float(w[in_a].sum())
+    if n <= exhaustive_limit:
+        subsets = np.arange(1, 1 << n, dtype=np.int64)
+        cov = (masks[None, :] & subsets[:, None]) != 0
+        inter = (cov & in_a[None, :]) @ w
+        union = (cov | in_a[None, :]) @ w
+        with np.errstate(divide="ignore", invalid="ignore"):
+            iou = np.where(union > 0, inter / union, 0.0)
+        best = iou.max()
+        tied = subsets[np.isclose(iou, best, rtol=0, atol=1e-12)]
+        members = [[i for i in range(n) if s >> i & 1] for s in tied]
+        members.sort(key=lambda m: (len(m), sorted(ids[i] for i in m)))
+        return members[0], float(best)
+    # clusters of candidates that overlap each other (share covered gaps)
+    parent = list(range(n))
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for m in np.unique(masks):
+        members = [i for i in range(n) if m >> i & 1]
+        for i in members[1:]:
+            ra, rb = find(members[0]), find(i)
+            if ra != rb:
+                parent[rb] = ra
+    clusters = {}
+    for i in range(n):
+        clusters.setdefault(find(i), []).append(i)
+    options = []
+    for cl in clusters.values():
+        sel = np.zeros(len(w), dtype=bool)
+        for i in cl:
+            sel |= (masks >> i & 1).astype(bool)
+        opts = [(0.0, 0.0, [])]
+        for s in range(1, 1 << len(cl)):
+            sub = [cl[k] for k in range(len(cl)) if s >> k & 1]
+            smask = sum(1 << i for i in sub)
+            cov = sel & ((masks & smask) != 0)
+            opts.append((float(w[cov & in_a].sum()), float(w[cov & ~in_a].sum()), sub))
+        options.append(opts)
+    lam = 0.0
+    for _ in range(100):
+        chosen = [max(opts, key=lambda o: (o[0] - lam * o[1], -len(o[2]))) for opts in options]
+        num = sum(o[0] for o in chosen)
+        den = area_a + sum(o[1] for o in chosen)
+        new = num / den if den > 0 else 0.0
+        if abs(new - lam) <= 1e-15:
+            break
+        lam = new
+    members = sorted(i for o in chosen for i in o[2])
+    return members, lam

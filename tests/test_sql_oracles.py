@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from buildstock.plans import buildings, evaluation, lake
+from buildstock.plans import buildings, conflation, evaluation, lake
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
@@ -45,6 +45,7 @@ CASES = [
     (evaluation.bootstrap_intervals, evaluation.BOOTSTRAP_INTERVALS_SQL),
     (evaluation.type_confidence_from_subtypes, evaluation.TYPE_CONFIDENCE_FROM_SUBTYPES_SQL),
     (evaluation.prediction_evaluation, evaluation.PREDICTION_EVALUATION_SQL),
+    (conflation.source_cleaning, conflation.SOURCE_CLEANING_SQL),
 ]
 
 
