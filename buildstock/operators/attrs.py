@@ -75,7 +75,8 @@ def clean_outliers(height: Column, floors: Column) -> tuple[Column, Column]:
 
 
 def clip_year(year: Column) -> Column:
-    return F.least(F.greatest(year, F.lit(YEAR_RANGE[0])), F.lit(YEAR_RANGE[1]))
+    """Year clipped to 0..2029; NULL stays NULL (least/greatest skip NULLs)."""
+    return F.when(year.isNotNull(), F.least(F.greatest(year, F.lit(YEAR_RANGE[0])), F.lit(YEAR_RANGE[1])))
 
 
 def legend_class(value: Column, breaks: Sequence[float]) -> Column:

@@ -216,7 +216,7 @@ u AS (
 SELECT id,
   CASE WHEN low THEN NULL ELSE h1 END AS height_clean,
   CASE WHEN low THEN NULL ELSE f1 END AS floors_clean,
-  CAST(least(greatest(y0, 0), 2029) AS INTEGER) AS year_clean,
+  CAST(CASE WHEN y0 IS NOT NULL THEN least(greatest(y0, 0), 2029) END AS INTEGER) AS year_clean,
   (h0 IS NOT NULL AND (low OR h1 IS NULL)) OR (f0 IS NOT NULL AND (low OR f1 IS NULL))
     OR coalesce(y0 <> least(greatest(y0, 0), 2029), false) AS flagged
 FROM u
