@@ -139,3 +139,18 @@ def test_match_classifier_acceptance(spark, tmp_path):
     rep = spark.read.parquet(out).first()
     assert rep.n_holdout > 0
     assert rep.f1_model >= 0.95 and rep.f1_model >= rep.f1_iou_rule
+
+
+def test_conflation_run_table(spark, tmp_path):
+    root = data_root("sf0.001")
+    t = jobs.conflation_run(spark, root, out=str(tmp_path / "t"), report_out=str(tmp_path / "r"))
+    rows = t.collect()
+    assert len(rows) > 0 and len({r.id for r in rows}) == len(rows)
+    assert all(r.geometry_source is not None and r.geometry is not None for r in rows)
+    kinds = {}
+    for r in rows:
+        kinds.setdefault(r.id.split("-")[0], set()).add("gov" if r.geometry_source.startswith("gov-") else r.geometry_source)
+    assert all(len(k) == 1 for k in kinds.values())
+    for r in rows:
+        if r.height_source == "estimated":
+            assert r.height is not None and r.height_confidence_lower <= r.height <= r.height_confidence_upper
