@@ -11,6 +11,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 from buildstock.functions import wkb
@@ -168,44 +170,62 @@ def distinct_cycle(ring: np.ndarray) -> np.ndarray:
     return r
 
 
-def convex_hull(pts: np.ndarray) -> np.ndarray:
-    """Monotone-chain convex hull, counter-clockwise, no repeated point."""
-    p = np.unique(pts, axis=0)
-    if len(p) < 3:
-        return p
+def _cross(o, a, b) -> float:
+    return (a[0] - o[0]) * (b[1] - o[1]) - (a[1] - o[1]) * (b[0] - o[0])
 
-    def cross(o, a, b):
-        return (a[0] - o[0]) * (b[1] - o[1]) - (a[1] - o[1]) * (b[0] - o[0])
 
+def convex_hull(pts) -> list:
+    """Monotone-chain convex hull (counter-clockwise, no repeated point) of
+    a sequence of (x, y); plain float arithmetic, as footprints have few
+    vertices."""
+    p = sorted(set(map(tuple, pts)))
+    if len(p) < 3:
+        return p
     lower, upper = [], []
     for q in p:
-        while len(lower) >= 2 and cross(lower[-2], lower[-1], q) <= 0:
+        while len(lower) >= 2 and _cross(lower[-2], lower[-1], q) <= 0:
             lower.pop()
         lower.append(q)
-    for q in p[::-1]:
-        while len(upper) >= 2 and cross(upper[-2], upper[-1], q) <= 0:
+    for q in reversed(p):
+        while len(upper) >= 2 and _cross(upper[-2], upper[-1], q) <= 0:
             upper.pop()
         upper.append(q)
-    return np.array(lower[:-1] + upper[:-1])
+    return lower[:-1] + upper[:-1]
 
 
-def min_area_rectangle(pts: np.ndarray) -> tuple[float, float]:
-    """(longer side, shorter side) of the minimum-area enclosing rectangle."""
+def _polygon_area(pts) -> float:
+    n = len(pts)
+    x0, y0 = pts[0]
+    acc = 0.0
+    for i in range(n):
+        x1, y1 = pts[i]
+        x2, y2 = pts[(i + 1) % n]
+        acc += (x1 - x0) * (y2 - y0) - (x2 - x0) * (y1 - y0)
+    return acc / 2.0
+
+
+def min_area_rectangle(pts) -> tuple[float, float]:
+    """(longer side, shorter side) of the minimum-area enclosing rectangle:
+    one side of it lies on a hull edge, so every edge direction is tried."""
     h = convex_hull(pts)
     if len(h) < 3:
         if len(h) == 2:
-            return float(np.hypot(*(h[1] - h[0]))), 0.0
+            return math.hypot(h[1][0] - h[0][0], h[1][1] - h[0][1]), 0.0
         return 0.0, 0.0
-    d = np.roll(h, -1, axis=0) - h
-    ang = np.arctan2(d[:, 1], d[:, 0])
-    c, s = np.cos(ang), np.sin(ang)
-    # project hull points on each edge direction and its normal
-    u = h[None, :, 0] * c[:, None] + h[None, :, 1] * s[:, None]
-    v = -h[None, :, 0] * s[:, None] + h[None, :, 1] * c[:, None]
-    w = u.max(axis=1) - u.min(axis=1)
-    hgt = v.max(axis=1) - v.min(axis=1)
-    k = int(np.argmin(w * hgt))
-    return float(max(w[k], hgt[k])), float(min(w[k], hgt[k]))
+    best = None
+    n = len(h)
+    for i in range(n):
+        ex, ey = h[(i + 1) % n][0] - h[i][0], h[(i + 1) % n][1] - h[i][1]
+        norm = math.hypot(ex, ey)
+        if norm == 0:
+            continue
+        c, s_ = ex / norm, ey / norm
+        us = [x * c + y * s_ for x, y in h]
+        vs = [-x * s_ + y * c for x, y in h]
+        w, hh = max(us) - min(us), max(vs) - min(vs)
+        if best is None or w * hh < best[0]:
+            best = (w * hh, max(w, hh), min(w, hh))
+    return (best[1], best[2]) if best else (0.0, 0.0)
 
 
 def shape_descriptors(parts, turn_threshold_deg: float = 10.0) -> dict | None:
@@ -216,26 +236,33 @@ def shape_descriptors(parts, turn_threshold_deg: float = 10.0) -> dict | None:
     r = distinct_cycle(ring)
     if len(r) < 3:
         return None
-    area = abs(wkb.ring_signed_area(r))
+    x0, y0 = float(r[0][0]), float(r[0][1])
+    pts = [(float(x) - x0, float(y) - y0) for x, y in r.tolist()]
+    area = abs(_polygon_area(pts))
     if area == 0:
         return None
-    nxt = np.roll(r, -1, axis=0)
-    prv = np.roll(r, 1, axis=0)
-    perimeter = float(np.sum(np.hypot(*(nxt - r).T)))
-    d_in, d_out = r - prv, nxt - r
-    turn = np.degrees(np.arctan2(d_in[:, 0] * d_out[:, 1] - d_in[:, 1] * d_out[:, 0], np.sum(d_in * d_out, axis=1)))
-    corner = np.abs(turn) > turn_threshold_deg
-    angle = 180.0 - np.abs(turn[corner])
-    longer, shorter = min_area_rectangle(r)
-    hull = convex_hull(r)
-    hull_area = abs(wkb.ring_signed_area(hull)) if len(hull) >= 3 else 0.0
+    n = len(pts)
+    perimeter = 0.0
+    angles = []
+    for i in range(n):
+        px, py = pts[i - 1]
+        cx, cy = pts[i]
+        nx, ny = pts[(i + 1) % n]
+        perimeter += math.hypot(nx - cx, ny - cy)
+        ax, ay, bx, by = cx - px, cy - py, nx - cx, ny - cy
+        turn = math.degrees(math.atan2(ax * by - ay * bx, ax * bx + ay * by))
+        if abs(turn) > turn_threshold_deg:
+            angles.append(180.0 - abs(turn))
+    longer, shorter = min_area_rectangle(pts)
+    hull = convex_hull(pts)
+    hull_area = abs(_polygon_area(hull)) if len(hull) >= 3 else 0.0
     return {
         "perimeter": perimeter,
-        "n_corners": int(corner.sum()),
+        "n_corners": len(angles),
         "longest_axis": longer,
         "elongation": 1.0 - shorter / longer if longer > 0 else float("nan"),
         "convexity": area / hull_area if hull_area > 0 else float("nan"),
-        "squareness": float(np.mean(np.abs(angle - 90.0))) if corner.any() else float("nan"),
+        "squareness": sum(abs(a - 90.0) for a in angles) / len(angles) if angles else float("nan"),
     }
 
 

@@ -156,18 +156,18 @@ def _hourly_batch(store_dir: str, counts_dir: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(
             F.date_trunc("hour", "event_time").alias("window_start"), "region", "ip"
-        ).withColumns({"hour": F.date_format("window_start", "yyyyMMddHH"), "batch": F.lit(batch_id)})
-        # (hour, batch) partitions: a replayed batch overwrites only its own rows
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour", "batch").parquet(store_dir)
-        # the hours of one micro-batch are few (bounded by its time span)
-        touched = [r.hour for r in rows.select("hour").distinct().collect()]
+        ).withColumns({"day": F.date_format("window_start", "yyyyMMdd"), "batch": F.lit(batch_id)})
+        # (day, batch) partitions: a replayed batch overwrites only its own rows
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(store_dir)
+        # the days of one micro-batch are few (bounded by its time span)
+        touched = [r.day for r in rows.select("day").distinct().collect()]
         if not touched:
             return
-        stored = batch.sparkSession.read.parquet(store_dir).filter(F.col("hour").isin(touched))
-        recount = stored.groupBy("hour", "window_start", "region").agg(
+        stored = batch.sparkSession.read.parquet(store_dir).filter(F.col("day").isin(touched))
+        recount = stored.groupBy("day", "window_start", "region").agg(
             F.count(F.lit(1)).alias("n"), F.countDistinct("ip").alias("n_ips")
         )
-        recount.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour").parquet(counts_dir)
+        recount.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(counts_dir)
 
     return run
 
@@ -183,7 +183,7 @@ def run_hourly(
 ):
     """Kept downloads per hour and region with distinct addresses. Each
     micro-batch stores its (hour, region, ip) rows and recounts only the
-    hours it touched, so late rows within the lateness update their hour
+    days it touched, so late rows within the lateness update their hour
     and a replayed batch changes nothing."""
     posts = read_deliveries(spark, delivery_dir)
     enriched = telemetry.enrich(decided_records(posts, lateness).filter("kept"))
