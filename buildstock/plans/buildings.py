@@ -26,9 +26,12 @@ def tall_buildings_by_region(spark: SparkSession, root: str, prefix: str = "FR",
     ``prefix``: count and mean height per region. The prefix prunes Hive
     partitions when the table is partitioned by nuts_id; both predicates are
     pushed into the Parquet scan."""
-    b = sources.footprints(spark, root)
+    # Filter the stored column so both predicates reach the Parquet scan
+    # (a NaN-normalising projection would hide them); NaN never qualifies.
+    b = sources.footprints(spark, root, normalise=False)
+    h = F.col("height")
     return (
-        b.filter(F.col("nuts_id").startswith(prefix) & (F.col("height") > threshold))
+        b.filter(F.col("nuts_id").startswith(prefix) & (h > threshold) & ~F.isnan(h))
         .groupBy("nuts_id")
         .agg(F.count(F.lit(1)).alias("n"), F.avg("height").alias("mean_height"))
     )
