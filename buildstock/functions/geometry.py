@@ -157,7 +157,10 @@ def overlay_union(a: Column, bs: Column) -> Column:
 
 @pandas_udf(T.BooleanType())
 def _within(a: pd.Series, b: pd.Series, tol: pd.Series) -> pd.Series:
-    return pd.Series([planar.within_distance(wkb.parse(x), wkb.parse(y), float(t)) for x, y, t in zip(a, b, tol)])
+    if len(a) == 0:
+        return pd.Series([], dtype=bool)
+    flags = planar.within_distance_batch([wkb.parse(x) for x in a], [wkb.parse(y) for y in b], float(tol.iloc[0]))
+    return pd.Series(flags)
 
 
 def within_distance(a: Column, b: Column, tol: float) -> Column:
