@@ -83,3 +83,49 @@ def source_shares(df: DataFrame) -> DataFrame:
         (F.col("n") * 100.0 / F.sum("n").over(by_type)).alias("pct_of_type"),
         (F.col("n") * 100.0 / F.sum("n").over(everything)).alias("pct_of_all"),
     )
+
+
+# Right-closed bins (0 falls in the first) for the statistics tables.
+HEIGHT_BINS = (("0_5", 5.0), ("5_10", 10.0), ("10_20", 20.0), ("20_plus", None))
+FLOOR_BINS = (("0_3", 3.0), ("4_6", 6.0), ("7_plus", None))
+YEAR_BINS = (("to_1900", 1900), ("1901_1970", 1970), ("1971_2000", 2000), ("after_2000", None))
+AREA_BINS = (("0_25", 25.0), ("25_100", 100.0), ("100_500", 500.0), ("500_plus", None))
+SOURCE_TYPES = ("gov", "osm", "msft")
+
+
+def _bin_counts(v, bins, prefix: str) -> list:
+    out, lower = [], None
+    for label, upper in bins:
+        cond = v.isNotNull()
+        if lower is not None:
+            cond = cond & (v > lower)
+        if upper is not None:
+            cond = cond & (v <= upper)
+        out.append(F.count_if(cond).alias(f"{prefix}_{label}"))
+        lower = upper
+    return out
+
+
+def building_statistics(b: DataFrame, key: str) -> DataFrame:
+    """Statistics per value of ``key`` (a city or region code) from rows with
+    an ``area`` column: counts by footprint source type, provenance classes
+    per attribute, type and subtype counts and areas, value bins, footprint
+    and floor area totals. One partial aggregation over the table."""
+    st = attrs.source_type(F.col("geometry_source"))
+    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs += [F.count_if(st == s).alias(f"n_{s}") for s in SOURCE_TYPES]
+    for a in ATTRIBUTES:
+        o = attrs.origin(a)
+        aggs += [F.count_if(o == cls).alias(f"n_{a}_{cls}") for cls in ("ground_truth", "merged", "estimated")]
+    for t, name in (("residential", "residential"), ("non-residential", "non_residential")):
+        aggs += [F.count_if(F.col("type") == t).alias(f"n_{name}"), F.sum(F.when(F.col("type") == t, F.col("area"))).alias(f"area_{name}")]
+    for s in attrs.SUBTYPES:
+        name = s.replace("-", "_")
+        aggs += [F.count_if(F.col("subtype") == s).alias(f"n_{name}"), F.sum(F.when(F.col("subtype") == s, F.col("area"))).alias(f"area_{name}")]
+    aggs += _bin_counts(F.col("height"), HEIGHT_BINS, "n_height")
+    aggs += _bin_counts(F.col("floors"), FLOOR_BINS, "n_floors")
+    aggs += _bin_counts(F.col("construction_year"), YEAR_BINS, "n_year")
+    aggs += _bin_counts(F.col("area"), AREA_BINS, "n_area")
+    aggs += [F.sum("area").alias("footprint_area"), F.sum(F.col("area") * F.col("floors")).alias("floor_area")]
+    aggs += [F.sum(F.when(st == s, F.col("area"))).alias(f"area_{s}") for s in SOURCE_TYPES]
+    return b.filter(F.col(key).isNotNull()).groupBy(key).agg(*aggs)

@@ -386,3 +386,18 @@ SELECT c.code, coalesce(a.area_name, 'Unknown region') AS name, (SELECT count(*)
 FROM codes c LEFT JOIN admin_areas a ON a.area_id = c.code
 ORDER BY c.code LIMIT 50 OFFSET 0
 """
+
+
+def _with_area(spark: SparkSession, root: str) -> DataFrame:
+    return sources.footprints(spark, root).withColumn("area", geometry.measures(F.col("geometry")).area).drop("geometry")
+
+
+def city_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Published statistics per city (LAU): sources, provenance, types,
+    bins and areas. Buildings without a city are left out."""
+    return stats.building_statistics(_with_area(spark, root), "city_id")
+
+
+def region_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """The same statistics per NUTS3 region."""
+    return stats.building_statistics(_with_area(spark, root), "region_id")

@@ -54,3 +54,23 @@ CASES = [
 def test_matches_sql(spark, job, sql, sf):
     root = data_root(sf)
     assert_same(job(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_statistics_tables_add_up(spark, sf):
+    from pyspark.sql import functions as F
+
+    root = data_root(sf)
+    city = buildings.city_statistics(spark, root)
+    region = buildings.region_statistics(spark, root)
+    rollup = {(r.level, r.code): r for r in buildings.stats_rollup(spark, root).collect()}
+    for r in region.collect():
+        assert r.n == rollup[("nuts3", r.region_id)].n
+        assert r.footprint_area == pytest.approx(rollup[("nuts3", r.region_id)].area)
+        assert r.n_gov + r.n_osm + r.n_msft <= r.n
+        assert r.n_type_ground_truth + r.n_type_merged + r.n_type_estimated <= r.n
+        subtypes = ["detached", "semi_detached", "terraced", "apartment", "industrial", "commercial", "public", "agricultural", "others"]
+        assert sum(r[f"n_{s}"] for s in subtypes) <= r.n
+        assert r.n_area_0_25 + r.n_area_25_100 + r.n_area_100_500 + r.n_area_500_plus == r.n
+    total = spark.read.parquet(f"{root}/footprints.parquet").filter(F.col("city_id").isNotNull()).count()
+    assert city.agg(F.sum("n")).first()[0] == total
