@@ -89,14 +89,15 @@ def register_profile(name: str, fn: Callable[[DataFrame], DataFrame]) -> None:
     PROFILES[name] = fn
 
 
-def write_by_region(rows: DataFrame, out: str, mode: str = "overwrite") -> None:
+def write_by_region(rows: DataFrame, out: str, replace: bool = False) -> None:
     """One file set per nuts_id under ``out/nuts_id=<code>/``. Range
     partitioning on the region (and id) lets a large region spread over
-    several tasks and files; only the regions present are overwritten."""
-    (
-        rows.repartitionByRange("nuts_id", "id")
-        .write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("nuts_id")
-        .parquet(out)
-    )
+    several tasks and files. With ``replace`` the regions written replace
+    their earlier copies (and only those); otherwise regions are added and
+    nothing existing is removed."""
+    writer = rows.repartitionByRange("nuts_id", "id").write.partitionBy("nuts_id")
+    if replace:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = writer.mode("append")
+    writer.parquet(out)

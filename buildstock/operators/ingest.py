@@ -76,21 +76,22 @@ def region_counts(b: DataFrame) -> DataFrame:
     return b.groupBy("nuts_id").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def write_regions(b: DataFrame, writes: DataFrame, out: str, profile=None) -> list[str]:
-    """Write the rows of the regions planned for writing (one job). When
-    that job fails, each region is retried alone so one bad region cannot
-    stop the others; returns the regions that still failed."""
+def write_regions(b: DataFrame, writes: DataFrame, out: str, profile=None, replace: bool = False) -> list[str]:
+    """Write the rows of the regions planned for writing (one job); with
+    ``replace`` they replace earlier copies of those regions. When that job
+    fails, each region is retried alone so one bad region cannot stop the
+    others; returns the regions that still failed."""
     rows = b.join(writes.select("nuts_id"), "nuts_id", "left_semi")
     rows = profile(rows) if profile else rows
     try:
-        export.write_by_region(rows, out)
+        export.write_by_region(rows, out, replace)
         return []
     except Exception:
         failed = []
         # one row per planned region (a few hundred at most): one job each
         for r in [x.nuts_id for x in writes.select("nuts_id").collect()]:
             try:
-                export.write_by_region(rows.filter(F.col("nuts_id") == r), out)
+                export.write_by_region(rows.filter(F.col("nuts_id") == r), out, replace)
             except Exception:
                 failed.append(r)
         return failed

@@ -288,7 +288,7 @@ def region_code_repair(spark: SparkSession, root: str, boundaries_out: str | Non
 
     areas = sources.admin_areas(spark, root)
     rebuilt = regions.rebuild_missing_boundaries(areas)
-    rebuilt.write.mode("overwrite").parquet(boundaries_out or scratch_path(spark, "rebuilt_boundaries"))
+    rebuilt.write.mode("errorifexists").parquet(boundaries_out or scratch_path(spark, "rebuilt_boundaries"))
     b = sources.footprints(spark, root)
     return b.select("id", attrs.repair_region_code(F.col("region_id")).alias("region_fixed"))
 

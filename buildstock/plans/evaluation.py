@@ -213,7 +213,7 @@ def evaluation_table(p: DataFrame) -> DataFrame:
 def prediction_evaluation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the per-NUTS2 evaluation table and return it."""
     target = out or scratch_path(spark, "prediction_evaluation")
-    evaluation_table(sources.predictions(spark, root)).write.mode("overwrite").parquet(target)
+    evaluation_table(sources.predictions(spark, root)).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 

@@ -20,7 +20,9 @@ def buildings_ingest(spark: SparkSession, root: str, out: str | None = None) ->
     valid, rejected = ingest.validate(raw)
     checked = cut_lineage(valid.withColumn("reason", F.lit(None).cast("string")).unionByName(rejected))
     ingest.write_sorted_by_region(checked.filter(F.col("reason").isNull()).drop("reason"), f"{target}/buildings")
-    checked.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{target}/quarantine")
+    checked.filter(F.col("reason").isNotNull()).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "nuts_id"
+    ).parquet(f"{target}/quarantine")
     return checked.groupBy("nuts_id").agg(
         F.count_if(F.col("reason").isNull()).alias("rows_written"),
         F.count_if(F.col("reason").isNotNull()).alias("rows_quarantined"),
@@ -41,7 +43,8 @@ def _upload(spark, b, objects, out, version, fmt, reupload, profile=None) -> Dat
     regions = ingest.region_counts(b)
     planned = ingest.plan(regions, _present(spark, objects, out, version, fmt), reupload)
     planned = cut_lineage(planned)
-    failed = ingest.write_regions(b, planned.filter(F.col("action") == "write"), f"{out}/{version}/buildings/{fmt}", profile)
+    writes = planned.filter(F.col("action") == "write")
+    failed = ingest.write_regions(b, writes, f"{out}/{version}/buildings/{fmt}", profile, replace=reupload)
     action = F.when(F.col("nuts_id").isin(failed), F.lit("failed")).otherwise(F.col("action")) if failed else F.col("action")
     return planned.select("nuts_id", F.lit(fmt).alias("format"), action.alias("action"), "n_rows")
 

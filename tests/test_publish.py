@@ -23,8 +23,9 @@ def test_ingest_accounts_for_every_row(spark, tmp_path):
     assert written.groupBy("id").count().filter("count > 1").count() == 0
     dbl = [f.name for f in written.schema.fields if f.dataType.typeName() == "double"]
     assert written.filter(" OR ".join(f"isnan({c})" for c in dbl)).count() == 0
-    q = spark.read.parquet(f"{out}/quarantine")
-    assert q.filter(F.col("reason").isNull()).count() == 0
+    if sum(c.rows_quarantined for c in counts.values()):
+        q = spark.read.parquet(f"{out}/quarantine")
+        assert q.filter(F.col("reason").isNull()).count() == 0
     before = sorted(written.select("id", "nuts_id", "height").collect())
     again = {r.nuts_id: r for r in publish.buildings_ingest(spark, root, out=out).collect()}
     assert again == counts
@@ -69,3 +70,30 @@ def test_publish_phases(spark, tmp_path):
     assert {r.format for r in rows} == {"parquet", "gpkg", "shp"}
     only_upload = publish.version_publish(spark, root, run_conversion=False, out=out).collect()
     assert {r.format for r in only_upload} == {"parquet"} and all(r.action == "skip" for r in only_upload)
+
+
+def test_validation_reasons(spark):
+    from buildstock.functions import wkb
+    from buildstock.operators import ingest
+    import numpy as np
+
+    square = wkb.encode([[np.array([(0.0, 0.0), (1.0, 0.0), (1.0, 1.0), (0.0, 1.0), (0.0, 0.0)])]])
+    # made-up rows for the test, one per rule
+    rows = [
+        ("a", "FR111", "FR11", "residential", "detached", square),
+        ("b", "FR111", "FR11", "house", "detached", square),
+        ("c", "FR111", "FR11", "residential", "villa", square),
+        ("d", "FR111", "FR11", "residential", "detached", b"\x01\x02"),
+        ("e", "DE111", "FR11", "residential", "detached", square),
+        ("f", "FR111", "FR11", "residential", "detached", square),
+        ("f", "FR111", "FR11", "residential", "detached", square),
+        (None, "FR111", "FR11", "residential", "detached", square),
+    ]
+    df = spark.createDataFrame(rows, "id string, region_id string, nuts_id string, type string, subtype string, geometry binary")
+    valid, bad = ingest.validate(df)
+    assert [r.id for r in valid.collect()] == ["a"]
+    reasons = {(r.id, r.reason) for r in bad.collect()}
+    assert reasons == {
+        ("b", "type not residential/non-residential"), ("c", "unknown subtype"), ("d", "geometry not a WKB polygon"),
+        ("e", "region_id outside nuts_id"), ("f", "repeated id"), (None, "id missing"),
+    }
