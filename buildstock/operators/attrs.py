@@ -41,9 +41,34 @@ def origin(attribute: str) -> Column:
     )
 
 
-def is_inferred(attribute: str) -> Column:
-    """Attribute source differs from the footprint source (NULL if either is NULL)."""
-    return F.col(f"{attribute}_source") != F.col("geometry_source")
+def is_inferred(attribute: str, null_as: bool | None = None) -> Column:
+    """Attribute source differs from the footprint source. SQL reading: NULL
+    when either is NULL; pass ``null_as`` for the dataframe reading, where a
+    missing source compares as different (True)."""
+    flag = F.col(f"{attribute}_source") != F.col("geometry_source")
+    return flag if null_as is None else F.coalesce(flag, F.lit(null_as))
+
+
+# Short labels of the binary type for map display.
+TYPE_LABELS = {"residential": "RE", "non-residential": "NR"}
+TRUTHY = ("1", "true", "yes", "on")
+
+
+def type_label(t: Column) -> Column:
+    expr = F.lit("other")
+    for k, v in TYPE_LABELS.items():
+        expr = F.when(t == k, F.lit(v)).otherwise(expr)
+    return expr
+
+
+def display_round(v: Column) -> Column:
+    """Values shown on the map: two decimals."""
+    return F.round(v, 2)
+
+
+def truthy(text: Column, default: bool = False) -> Column:
+    """'1', 'true', 'yes', 'on' (any case, trimmed) -> True; NULL -> default."""
+    return F.when(text.isNull(), F.lit(default)).otherwise(F.lower(F.trim(text)).isin(list(TRUTHY)))
 
 
 def unpivot_attributes(df: DataFrame, value_cols: dict[str, callable], attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:

@@ -128,3 +128,18 @@ def scopes(df: DataFrame, countries: Sequence[str], regions: Sequence[str], citi
     in_city = F.col("city_id").isin(list(cities)) if cities else F.lit(False)
     n = sum(F.coalesce(c, F.lit(False)).cast("int") for c in (in_country, in_region, in_city))
     return df.withColumn("n_scopes", n).filter(F.col("n_scopes") > 0)
+
+
+# Columns most analyses need; everything else (provenance ids, confidences,
+# raw tags, geometry) is left in the file.
+CORE_COLUMNS = ("id", "region_id", "city_id", "type", "subtype", "height", "floors", "construction_year", "geometry_source")
+
+
+def core(df: DataFrame, with_geometry: bool = False) -> DataFrame:
+    """Core attribute projection; the scan reads only these columns."""
+    return df.select(*CORE_COLUMNS, *(("geometry",) if with_geometry else ()))
+
+
+def without_geometry(df: DataFrame) -> DataFrame:
+    """All columns except the WKB geometry."""
+    return df.drop("geometry")

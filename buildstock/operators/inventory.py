@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from buildstock.sources import schemas
 
 PUBLIC_BUCKET = "bstock-public"
+# Dataset versions by number, as used in map filters and file paths.
+VERSION_LABELS = {1: "v0.1", 2: "msft24"}
 UNSPECIFIED = "unspecified"
 
 
@@ -127,3 +129,16 @@ def scan(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
     return df.select(
         key.alias("key"), F.col("length").alias("size_bytes"), F.col("modificationTime").alias("last_modified")
     )
+
+
+def version_label(number: Column) -> Column:
+    """Version label of a version number; NULL for unknown numbers."""
+    expr = F.lit(None).cast("string")
+    for k, v in VERSION_LABELS.items():
+        expr = F.when(number == k, F.lit(v)).otherwise(expr)
+    return expr
+
+
+def version_of_key(key: Column) -> Column:
+    """First path segment of a key."""
+    return F.split_part(key, F.lit("/"), F.lit(1))

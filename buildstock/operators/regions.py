@@ -162,3 +162,21 @@ def children(areas: DataFrame, selected: str) -> DataFrame:
         "area_name",
         F.when(is_self, "selected").when(is_child, "child").otherwise("country").alias("role"),
     )
+
+
+def suggestion_label(name: Column, code: Column) -> Column:
+    """'Name [CODE]' as offered by the region box."""
+    return F.concat(name, F.lit(" ["), code, F.lit("]"))
+
+
+def code_from_label(text: Column) -> Column:
+    """CODE of a trailing '[CODE]' (capital letters and digits), else NULL."""
+    c = F.regexp_extract(text, r"\[([A-Z0-9]+)\]$", 1)
+    return F.when(c != "", c)
+
+
+def most_specific(hits: DataFrame, key: str) -> DataFrame:
+    """Per ``key``, the hit area with the deepest level (ties by area_id)."""
+    return hits.groupBy(key).agg(
+        F.max_by(F.col("area_id"), F.struct(code_level(F.col("area_id")), F.col("area_id"))).alias("area_id")
+    )

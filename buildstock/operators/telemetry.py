@@ -211,3 +211,35 @@ def downloads(posts: DataFrame) -> DataFrame:
     records, _ = parse_posts(posts)
     gets, _ = object_gets(records)
     return enrich(first_seen(gets).filter("kept"))
+
+
+def encode_key(key: Column) -> Column:
+    """Percent-encode an object key keeping '/' (and '~'); spaces as %20."""
+    e = F.call_function("url_encode", key)
+    e = F.replace(e, F.lit("%2F"), F.lit("/"))
+    e = F.replace(e, F.lit("+"), F.lit("%20"))
+    e = F.replace(e, F.lit("%7E"), F.lit("~"))
+    return F.replace(e, F.lit("*"), F.lit("%2A"))
+
+
+def fingerprint(ip: Column, key: Column) -> Column:
+    """Lock key of a (client address, object key) pair: md5 of 'ip:key'."""
+    return F.md5(F.concat_ws(":", ip, key))
+
+
+def public_uri(key: Column, bucket: str = "bstock-public") -> Column:
+    return F.concat(F.lit(f"s3://{bucket}/"), key)
+
+
+def payload(enriched: DataFrame, domain: str = "buildstock") -> DataFrame:
+    """Analytics event per kept download: name, url, props as JSON text."""
+    props = F.struct("version", "data_type", "format", "file_name", "region", "country", "method")
+    return enriched.select(
+        "event_time",
+        F.lit("download").alias("name"),
+        F.lit(domain).alias("domain"),
+        F.concat(F.lit("/"), encode_key(F.col("object_key"))).alias("url"),
+        F.to_json(props).alias("props"),
+        "forward_user_agent",
+        "ip",
+    )
