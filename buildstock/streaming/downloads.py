@@ -154,20 +154,28 @@ def run_downloads(
 
 def _hourly_batch(store_dir: str, counts_dir: str):
     def run(batch: DataFrame, batch_id: int) -> None:
+        # the batch feeds two actions: keep it instead of recomputing the
+        # stateful operator for each
+        batch = batch.persist()
         rows = batch.select(
             F.date_trunc("hour", "event_time").alias("window_start"), "region", "ip"
         ).withColumns({"day": F.date_format("window_start", "yyyyMMdd"), "batch": F.lit(batch_id)})
         # (day, batch) partitions: a replayed batch overwrites only its own rows
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(store_dir)
+        rows.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "day", "batch"
+        ).parquet(store_dir)
         # the days of one micro-batch are few (bounded by its time span)
         touched = [r.day for r in rows.select("day").distinct().collect()]
+        batch.unpersist()
         if not touched:
             return
         stored = batch.sparkSession.read.parquet(store_dir).filter(F.col("day").isin(touched))
         recount = stored.groupBy("day", "window_start", "region").agg(
             F.count(F.lit(1)).alias("n"), F.countDistinct("ip").alias("n_ips")
         )
-        recount.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(counts_dir)
+        recount.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(
+            counts_dir
+        )
 
     return run
 
