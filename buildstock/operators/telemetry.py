@@ -243,3 +243,14 @@ def payload(enriched: DataFrame, domain: str = "buildstock") -> DataFrame:
         "forward_user_agent",
         "ip",
     )
+
+
+def utc_field(ts: Column, fmt: str, session_tz: str) -> Column:
+    """Calendar text of an instant in UTC, whatever the session time zone
+    (date_format renders in the session zone)."""
+    return F.date_format(F.to_utc_timestamp(ts, session_tz), fmt)
+
+
+def hour_start(ts: Column) -> Column:
+    """Start of the UTC hour holding the instant (epoch-aligned window)."""
+    return F.window(ts, "1 hour").start

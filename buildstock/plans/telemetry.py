@@ -41,7 +41,8 @@ def distinct_downloaders_approx(spark: SparkSession, root: str, rsd: float = 0.0
 
 def top_downloaded_objects(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` most downloaded keys per calendar month (UTC), ties by key."""
-    d = _kept_downloads(spark, root).withColumn("month", F.date_format("event_time", "yyyy-MM"))
+    tz = spark.conf.get("spark.sql.session.timeZone")
+    d = _kept_downloads(spark, root).withColumn("month", telemetry.utc_field(F.col("event_time"), "yyyy-MM", tz))
     counts = d.groupBy("month", "object_key").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("month").orderBy(F.desc("n"), "object_key")
     return (

@@ -157,9 +157,10 @@ def _hourly_batch(store_dir: str, counts_dir: str):
         # the batch feeds two actions: keep it instead of recomputing the
         # stateful operator for each
         batch = batch.persist()
-        rows = batch.select(
-            F.date_trunc("hour", "event_time").alias("window_start"), "region", "ip"
-        ).withColumns({"day": F.date_format("window_start", "yyyyMMdd"), "batch": F.lit(batch_id)})
+        tz = batch.sparkSession.conf.get("spark.sql.session.timeZone")
+        rows = batch.select(telemetry.hour_start(F.col("event_time")).alias("window_start"), "region", "ip").withColumns(
+            {"day": telemetry.utc_field(F.col("window_start"), "yyyyMMdd", tz), "batch": F.lit(batch_id)}
+        )
         # (day, batch) partitions: a replayed batch overwrites only its own rows
         rows.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "day", "batch"
