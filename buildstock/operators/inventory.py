@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buildstock.sources import schemas
 
 PUBLIC_BUCKET = "bstock-public"
 # Dataset versions by number, as used in map filters and file paths.
