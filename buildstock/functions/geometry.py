@@ -19,6 +19,13 @@ from pyspark.sql.functions import pandas_udf
 
 from buildstock.functions import planar, wkb
 
+
+def _once(udf):
+    """Mark a geometry UDF non-deterministic. Catalyst then evaluates each
+    call once where it is written, instead of copying a deterministic call
+    into later filters and projections (each copy decodes the WKB again)."""
+    return udf.asNondeterministic()
+
 MEASURES = T.StructType(
     [
         T.StructField("area", T.DoubleType()),
@@ -51,6 +58,9 @@ def _measures(g: pd.Series) -> pd.DataFrame:
     return out
 
 
+_measures = _once(_measures)
+
+
 def measures(geometry: Column) -> Column:
     """Struct of area, perimeter, centroid (cx, cy), envelope, first vertex
     (x0, y0), part/hole/vertex counts and a decode flag."""
@@ -62,6 +72,9 @@ def _wkt(g: pd.Series) -> pd.Series:
     return pd.Series([wkb.to_wkt(wkb.parse(b)) for b in g], dtype=object)
 
 
+_wkt = _once(_wkt)
+
+
 def wkt(geometry: Column) -> Column:
     """WKT text with shortest round-trip numbers; unclosed rings closed."""
     return _wkt(geometry)
@@ -91,6 +104,9 @@ def _repair(g: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"status": status, "area": area, "geometry": geom})
 
 
+_repair = _once(_repair)
+
+
 def repair(geometry: Column) -> Column:
     return _repair(geometry)
 
@@ -118,6 +134,9 @@ def _shape(g: pd.Series) -> pd.DataFrame:
     return out
 
 
+_shape = _once(_shape)
+
+
 def shape(geometry: Column) -> Column:
     """Shape descriptors of the outer ring of the largest part (NULL when the
     geometry has no area)."""
@@ -139,6 +158,9 @@ def _overlay(a: pd.Series, b: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(res, columns=["inter", "area_a", "area_b"])
 
 
+_overlay = _once(_overlay)
+
+
 def overlay(a: Column, b: Column) -> Column:
     """Struct(inter = |a ∩ b|, area_a, area_b) by exact slab decomposition."""
     return _overlay(a, b)
@@ -150,6 +172,9 @@ def _overlay_union(a: pd.Series, bs: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(res, columns=["inter", "area_a", "area_b"])
 
 
+_overlay_union = _once(_overlay_union)
+
+
 def overlay_union(a: Column, bs: Column) -> Column:
     """Struct(inter = |a ∩ ∪bs|, area_a, area_b = |∪bs|) for an array of WKB."""
     return _overlay_union(a, bs)
@@ -163,6 +188,9 @@ def _within(a: pd.Series, b: pd.Series, tol: pd.Series) -> pd.Series:
     return pd.Series(flags)
 
 
+_within = _once(_within)
+
+
 def within_distance(a: Column, b: Column, tol: float) -> Column:
     """True when polygons a and b lie within ``tol`` metres of each other."""
     return _within(a, b, F.lit(float(tol)))
@@ -178,6 +206,9 @@ def _hausdorff(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(out, dtype="float64")
 
 
+_hausdorff = _once(_hausdorff)
+
+
 def hausdorff(a: Column, b: Column) -> Column:
     """Symmetric Hausdorff distance between the outer outlines of a and b."""
     return _hausdorff(a, b)
@@ -188,6 +219,9 @@ def _contains(g: pd.Series, x: pd.Series, y: pd.Series) -> pd.Series:
     return pd.Series([planar.contains_point(wkb.parse(b), float(px), float(py)) for b, px, py in zip(g, x, y)])
 
 
+_contains = _once(_contains)
+
+
 def contains_point(geometry: Column, x: Column, y: Column) -> Column:
     """Point in polygon with the boundary counted as inside."""
     return _contains(geometry, x, y)

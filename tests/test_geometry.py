@@ -159,9 +159,12 @@ def test_measure_jobs_match_slow_path(spark, root):
 
 def test_vertices_and_wkt_jobs(spark, root):
     v = geometry_jobs.wgs84_vertices(spark, root)
-    n_vertices = spark.read.parquet(f"{root}/footprints.parquet").select(
-        F.sum(geometry.measures(F.col("geometry")).n_vertices)
-    ).first()[0]
+    n_vertices = (
+        spark.read.parquet(f"{root}/footprints.parquet")
+        .select(geometry.measures(F.col("geometry")).n_vertices.alias("n"))
+        .agg(F.sum("n"))
+        .first()[0]
+    )
     assert v.count() == n_vertices
     assert v.filter((F.col("lon") < -30) | (F.col("lon") > 45) | (F.col("lat") < 25) | (F.col("lat") > 75)).count() == 0
     w = geometry_jobs.geometry_wkt(spark, root).filter(F.col("wkt").isNull()).count()
