@@ -247,11 +247,13 @@ def explode_vertices(df: DataFrame, key_cols: list[str], geometry_col: str = "ge
             if len(b.v_ring) == 0:
                 continue
             v_part = b.ring_part[b.v_ring]
-            ring_idx_in_part = np.zeros(len(b.ring_len), dtype=np.int64)
-            # ring number within its part: 0 for the outer ring
-            for i in range(1, len(b.ring_len)):
-                same = b.ring_row[i] == b.ring_row[i - 1] and b.ring_part[i] == b.ring_part[i - 1]
-                ring_idx_in_part[i] = ring_idx_in_part[i - 1] + 1 if same else 0
+            # ring number within its part (0 = outer): position since the
+            # first ring of the same (row, part)
+            n_r = len(b.ring_len)
+            new_part = np.ones(n_r, dtype=bool)
+            new_part[1:] = (b.ring_row[1:] != b.ring_row[:-1]) | (b.ring_part[1:] != b.ring_part[:-1])
+            first = np.maximum.accumulate(np.where(new_part, np.arange(n_r), 0))
+            ring_idx_in_part = np.arange(n_r) - first
             seq = np.arange(len(b.v_ring)) - b.ring_start[b.v_ring]
             out = pd.DataFrame({k: pdf[k].to_numpy()[b.v_row] for k in key_cols})
             out["part"] = v_part.astype("int32")

@@ -184,3 +184,13 @@ def test_tiles_match_python(spark, root):
         y = math.floor((1 - math.log(math.tan(lr) + 1 / math.cos(lr)) / math.pi) / 2 * 4096)
         counts[(x, y)] = counts.get((x, y), 0) + 1
     assert {(r.x, r.y): r.n for r in rows} == counts
+
+
+def test_vertex_explode_numbers_parts_rings_and_vertices(spark):
+    g = wkb.encode([[rect(0, 0, 10, 10), rect(2, 2, 1, 1)[::-1], rect(5, 5, 1, 1)[::-1]], [rect(20, 0, 2, 2, close=False)]])
+    df = spark.createDataFrame([("a", g), ("b", None)], "id string, geometry binary")
+    rows = geometry.explode_vertices(df, ["id"]).collect()
+    assert {(r.part, r.ring) for r in rows} == {(0, 0), (0, 1), (0, 2), (1, 0)}
+    assert len(rows) == 5 + 5 + 5 + 4
+    last = [r for r in rows if r.part == 1]
+    assert [r.seq for r in last] == [0, 1, 2, 3] and (last[0].x, last[0].y) == (20.0, 0.0)
