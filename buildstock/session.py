@@ -39,22 +39,26 @@ def build_session(master: str | None = None, app_name: str = "buildstock", conf:
     return spark
 
 
+_LOCAL_FOLDERS: dict[int, str] = {}
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for reliable checkpoints and intermediate tables.
 
     Uses ``spark.checkpoint.dir`` as configured for the cluster. Only a
-    local-mode session without that setting gets a fresh folder of its own,
-    since there every task runs on this one machine.
+    local-mode session without that setting gets a fresh folder of its own
+    (one per Spark context), since there every task runs on this machine.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         path = configured
     else:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        path = tempfile.mkdtemp(prefix="buildstock-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        key = id(spark.sparkContext)
+        if key not in _LOCAL_FOLDERS:
+            _LOCAL_FOLDERS[key] = tempfile.mkdtemp(prefix="buildstock-ckpt-")
+        path = _LOCAL_FOLDERS[key]
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path
