@@ -194,3 +194,21 @@ def test_vertex_explode_numbers_parts_rings_and_vertices(spark):
     assert len(rows) == 5 + 5 + 5 + 4
     last = [r for r in rows if r.part == 1]
     assert [r.seq for r in last] == [0, 1, 2, 3] and (last[0].x, last[0].y) == (20.0, 0.0)
+
+
+def test_tile_features_cover_centroid_tile(spark, root):
+    feats = geometry_jobs.tile_features(spark, root, zoom=14)
+    rows = feats.collect()
+    by_id = {}
+    for r in rows:
+        by_id.setdefault(r.id, set()).add((r.x, r.y))
+    lt = geometry_jobs.light_table(spark.read.parquet(f"{root}/footprints.parquet")).collect()
+    n = 2**14
+    for r in lt:
+        if r.lat is None:
+            continue
+        x = math.floor((r.lon + 180) / 360 * n)
+        lr = math.radians(r.lat)
+        y = math.floor((1 - math.log(math.tan(lr) + 1 / math.cos(lr)) / math.pi) / 2 * n)
+        assert (x, y) in by_id[r.id]
+    assert all(len(t) <= 4 for t in by_id.values())
