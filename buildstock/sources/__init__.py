@@ -56,6 +56,6 @@ def admin_areas(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """A reference table delivered as CSV with a header, read with the
+    """A lookup table delivered as CSV with a header, read with the
     table's declared schema (for example the tag harmonisation table)."""
     return spark.read.schema(TABLES[name]).option("header", "true").csv(path)
