@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from buildstock.functions import crs, geometry, grid, planar, wkb
 from buildstock.plans import geometry as geometry_jobs
+from tests.conftest import data_root as data_root_for
 
 
 def rect(x0, y0, w, h, close=True):
@@ -212,3 +213,30 @@ def test_tile_features_cover_centroid_tile(spark, root):
         y = math.floor((1 - math.log(math.tan(lr) + 1 / math.cos(lr)) / math.pi) / 2 * n)
         assert (x, y) in by_id[r.id]
     assert all(len(t) <= 4 for t in by_id.values())
+
+
+def test_rebuilt_boundaries_match_children(spark, tmp_path):
+    from buildstock import sources
+    from buildstock.operators import regions
+    from buildstock.plans import buildings
+
+    root = data_root_for("sf0.001")
+    rebuilt = regions.rebuild_missing_boundaries(sources.admin_areas(spark, root)).collect()
+    assert rebuilt, "the boundary table has an area without geometry"
+    for r in rebuilt:
+        assert r.geometry is not None and r.n_children > 0
+        assert r.area == pytest.approx(r.children_area, rel=1e-9)
+    out = str(tmp_path / "boundaries")
+    fixed = buildings.region_code_repair(spark, root, boundaries_out=out)
+    assert spark.read.parquet(out).count() == len(rebuilt)
+    level3 = {a.area_id for a in spark.read.parquet(f"{root}/admin_areas.parquet").filter("level = 3").collect()}
+    assert {r.region_fixed for r in fixed.collect()} <= level3 | {None}
+
+
+def test_light_table_zero_area(spark):
+    zero = wkb.encode(poly(np.array([(X0, Y0), (X0 + 5, Y0), (X0, Y0)])))
+    sq = wkb.encode(poly(rect(3962799.45 - 1, 2999718.85 - 1, 2, 2)))
+    df = spark.createDataFrame([("z", zero), ("s", sq)], "id string, geometry binary")
+    got = {r.id: r for r in geometry_jobs.light_table(df).collect()}
+    assert got["z"].area == 0.0 and got["z"].lat is None and got["z"].lon is None
+    assert got["s"].area == pytest.approx(4.0) and got["s"].lon == pytest.approx(5.0, abs=1e-6) and got["s"].lat == pytest.approx(50.0, abs=1e-6)
