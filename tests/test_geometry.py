@@ -240,3 +240,13 @@ def test_light_table_zero_area(spark):
     got = {r.id: r for r in geometry_jobs.light_table(df).collect()}
     assert got["z"].area == 0.0 and got["z"].lat is None and got["z"].lon is None
     assert got["s"].area == pytest.approx(4.0) and got["s"].lon == pytest.approx(5.0, abs=1e-6) and got["s"].lat == pytest.approx(50.0, abs=1e-6)
+
+
+def test_staged_hex_equals_column_form(spark):
+    rng = np.random.default_rng(9)
+    pts = [(float(x), float(y)) for x, y in rng.uniform(-1e6, 1e6, (2000, 2))] + [(0.0, 0.0), (173.2, 100.0)]
+    df = spark.createDataFrame(pts, "x double, y double")
+    q, r = grid.hex_axial(F.col("x"), F.col("y"), 200.0)
+    a = sorted(df.select("x", "y", q.alias("q"), r.alias("r")).collect())
+    b = sorted(grid.with_hex(df, "x", "y", 200.0).select("x", "y", "q", "r").collect())
+    assert a == b
