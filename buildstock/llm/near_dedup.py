@@ -12,9 +12,9 @@ its sketch holds the ``SKETCH`` smallest hashes. Steps:
 3. The sketch of the union of two sets estimates their overlap and drops
    pairs that can't reach the threshold.
 4. The full sets of the remaining pairs are intersected.
-5. Long lists are groups of many near copies. They are compared with a few
-   leaders each instead of pair by pair (see ``_settle_long_lists``), without
-   losing a connection.
+5. Long lists are groups of many near copies. Comparing all with one leader
+   joins most of them, and a bound leaves few pairs for the others (see
+   ``_settle_long_lists``); no connection is lost.
 
 Missed pairs: a similar pair is lost only if its two sketches share less than
 ``_least_shared`` values, which has a probability under ``RISK``.
@@ -86,41 +86,40 @@ def shingle_sets(docs: DataFrame, size: int, whole: bool) -> DataFrame:
 
 
 def _list_entries(classes: DataFrame, least: int) -> DataFrame:
-    """(value, node, length): the lists that each class has to enter.
+    """(value, node, n_shingles, length): the lists that each class has to enter.
 
     Sorted from rare to frequent, two sketches that share ``least`` values
     share one among the first ``size - least + 1`` of each. Values that only
     one class retains come first and need no list."""
-    values = classes.select("node", F.size("hashes").alias("size"), F.explode("hashes").alias("value"))
+    values = classes.select("node", "n_shingles", F.size("hashes").alias("size"), F.explode("hashes").alias("value"))
     shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("classes")).filter("classes > 1")
-    ranked = values.join(shared, "value").groupBy("node", "size").agg(
+    ranked = values.join(shared, "value").groupBy("node", "n_shingles", "size").agg(
         F.sort_array(F.collect_list(F.struct("classes", "value"))).alias("found"))
     # a set smaller than the sketch is known in full: the same bound scales with it
     need = F.greatest(F.lit(1), F.floor(F.col("size") * least / SKETCH)).cast("int")
     room = F.col("size") - need + 1 - (F.col("size") - F.size("found"))
-    entries = ranked.filter(room > 0).select("node", F.explode(F.slice("found", F.lit(1), room)).alias("x")).select("node", "x.value")
+    entries = (ranked.filter(room > 0).select("node", "n_shingles", F.explode(F.slice("found", F.lit(1), room)).alias("x"))
+               .select("node", "n_shingles", "x.value"))
     lengths = entries.groupBy("value").agg(F.count(F.lit(1)).alias("length")).filter("length > 1")
     return entries.join(lengths, "value")
 
 
-def _likely(pairs: DataFrame, classes: DataFrame, least: int, percent: int) -> DataFrame:
-    """Pairs whose sizes allow the threshold and whose union sketch holds
-    enough common values."""
-    side = lambda x: classes.select(F.col("node").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("hashes").alias(f"h_{x}"))
+def _likely(pairs: DataFrame, classes: DataFrame, least: int) -> DataFrame:
+    """Pairs of which the sketch of the union holds enough common values."""
+    side = lambda x: classes.select(F.col("node").alias(x), F.col("hashes").alias(f"h_{x}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
-    small, large = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
     union = F.slice(F.array_sort(F.array_union("h_a", "h_b")), 1, SKETCH)
     common = F.size(F.array_intersect(union, F.array_intersect("h_a", "h_b")))
-    enough = F.floor(F.least(F.lit(SKETCH), small) * least / SKETCH)
-    return both.filter((small * 100 >= large * percent) & (common >= enough)).select("a", "b")
+    return both.filter(common >= F.floor(F.least(F.size("h_a"), F.size("h_b")) * least / SKETCH)).select("a", "b")
 
 
-def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Exact numbers of common and of all shingles of each pair."""
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose whole sets reach the threshold."""
     side = lambda x: sets.select(F.col("node").alias(x), F.col("hashes").alias(f"h_{x}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select(
-        "a", "b", F.size(F.array_intersect("h_a", "h_b")).alias("common"), (F.size("h_a") + F.size("h_b")).alias("sizes")
-    ).select("a", "b", "common", (F.col("sizes") - F.col("common")).alias("all"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    counted = both.select("a", "b", F.size(F.array_intersect("h_a", "h_b")).alias("common"),
+                          (F.size("h_a") + F.size("h_b")).alias("sizes"))
+    return counted.filter(F.col("common") * 100 >= (F.col("sizes") - F.col("common")) * percent).select("a", "b")
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -128,41 +127,49 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(nodes, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
 
-def _settle_long_lists(active: DataFrame, sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
-    """Links that connect whatever similar classes share a long list.
+def _settle_long_lists(members: DataFrame, sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """``links`` and what connects similar classes that share a long list.
 
-    Each round compares all members of a list with its leaders. A member m of
-    a leader's component is settled in the list when every member that could be
-    similar to m is in that component already: Jaccard distance obeys the
-    triangle inequality, so those lie within ``distance(m, leader) + 1 -
-    threshold`` of the leader. Leaders have met everybody and are settled too.
-    Near copies are settled in the first rounds. The number of leaders
-    doubles, so lists of unlike members end after log2(length) rounds, having
-    been compared in full.
+    Long lists hold groups of many near copies of one text. The ``own``
+    shingles of a class, found in no other class of these lists, tell how far
+    it is from the common text. Each list's class with the fewest is its
+    leader; all others are compared with it, which joins most of them. What
+    remains are similar classes in different components. Own shingles can't be
+    common, so the sizes and own counts of two classes bound their similarity;
+    only pairs that the bound allows are compared, found by joining on list and
+    set size.
     """
-    reach, leaders = 1 - percent / 100, 1
-    while not active.isEmpty():
-        chosen = active.groupBy("value", F.pmod(F.xxhash64("node"), F.lit(leaders)).alias("part")).agg(F.min("node").alias("b"))
-        meets = active.select("value", F.col("node").alias("a")).join(chosen.select("value", "b"), "value").filter("a != b")
-        meets = store(meets, "meetings")
-        measured = store(_overlaps(meets.select("a", "b").distinct(), sets), "overlaps")
-        links = store(links.union(measured.filter(F.col("common") * 100 >= F.col("all") * percent).select("a", "b")), "links")
-        of = _components(links)
-        far = (meets.join(measured, ["a", "b"])
-               .join(of.select(F.col("id").alias("a"), F.col("component").alias("of_a")), "a", "left")
-               .join(of.select(F.col("id").alias("b"), F.col("component").alias("of_b")), "b", "left")
-               .select("value", "a", "b", (1 - F.col("common") / F.col("all")).alias("distance"),
-                       F.coalesce(F.col("of_a") == F.col("of_b"), F.lit(False)).alias("together")))
-        far = store(far, "distances")
-        outside = far.filter("not together").groupBy("value", "b").agg(F.min("distance").alias("nearest"))
-        settled = (far.filter("together").join(outside, ["value", "b"], "left")
-                   .filter(F.col("nearest").isNull() | (F.col("distance") + reach < F.col("nearest") - 1e-9))
-                   .select("value", F.col("a").alias("node"))
-                   .union(chosen.select("value", F.col("b").alias("node"))).distinct())
-        left = active.join(settled, ["value", "node"], "left_anti")
-        several = left.groupBy("value").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("value")
-        active, leaders = store(left.join(several, "value"), "unsettled"), leaders * 2
-    return links
+    used = sets.join(members.select("node").distinct(), "node", "left_semi")
+    owners = used.select("node", F.explode("hashes").alias("h")).groupBy("h").agg(
+        F.min("node").alias("node"), F.count(F.lit(1)).alias("n"))
+    own = owners.filter("n = 1").groupBy("node").agg(F.count(F.lit(1)).alias("own"))
+    known = used.select("node", F.size("hashes").alias("size")).join(own, "node", "left").fillna(0, ["own"])
+    members = store(members.join(known, "node"), "list-members")
+
+    leaders = members.groupBy("value").agg(F.min(F.struct("own", "node"))["node"].alias("b"))
+    led = members.select("value", F.col("node").alias("a")).join(leaders, "value").filter("a != b").select("a", "b").distinct()
+    links = store(links.union(_similar(led, sets, percent)), "links")
+
+    of = _components(links).select(F.col("id").alias("node"), "component")
+    placed = store(members.join(of, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed")
+    # the leader's component needs no comparison within itself: pairs start from the other members
+    home = leaders.join(placed.select("value", F.col("node").alias("b"), F.col("component").alias("home")), ["value", "b"])
+    others = placed.join(home.select("value", "home"), "value").filter("component != home").drop("home")
+    x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
+    common = F.least(x("size") - x("own"), y("size") - y("own"))
+    possible = common * 100 >= F.greatest(x("size") + y("own"), y("size") + x("own")) * percent
+    sizes = placed.groupBy("value", "size").agg(F.min("own").alias("own"))
+    aimed = others.alias("x").join(sizes.alias("y"), "value").filter(possible).select("x.*", y("size").alias("at"))
+    # the sets travel with the rows and are intersected inside the join, which
+    # therefore returns links only; a pair is looked at in its first common list
+    content = sets.join(placed.groupBy("node").agg(F.sort_array(F.collect_set("value")).alias("lists")), "node")
+    first = F.array_min(F.array_intersect(x("lists"), y("lists")))
+    shared = F.size(F.array_intersect(x("hashes"), y("hashes")))
+    found = aimed.join(content, "node").alias("x").join(
+        placed.join(content, "node").alias("y"),
+        (x("value") == y("value")) & (x("at") == y("size")) & (x("component") != y("component")) & possible
+        & (first == x("value")) & (shared * 100 >= (x("size") + y("size") - shared) * percent))
+    return store(links.union(found.select(x("node").alias("a"), y("node").alias("b"))), "links")
 
 
 def near_groups(docs: DataFrame, words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -177,8 +184,10 @@ def near_groups(docs: DataFrame, words_per_shingle: int = 5, percent: int = 80)
         .withColumn("node", F.monotonically_increasing_id()), "classes")
     entries = store(_list_entries(classes.filter("first_id is not null"), least), "lists")
     short, long = entries.filter(F.col("length") <= SHORT_LIST), entries.filter(F.col("length") > SHORT_LIST).select("value", "node")
-    pairs = short.select("value", F.col("node").alias("a")).join(short.select("value", F.col("node").alias("b")), "value")
-    likely = store(_likely(pairs.filter("a < b").select("a", "b").distinct(), classes, least, percent), "likely-pairs")
+    side = lambda x: short.select("value", F.col("node").alias(x), F.col("n_shingles").alias(f"n_{x}"))
+    pairs = side("a").join(side("b"), "value").filter(
+        (F.col("a") < F.col("b")) & (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent))
+    likely = store(_likely(pairs.select("a", "b").distinct(), classes, least), "likely-pairs")
 
     # full sets, only of the classes that have something to be compared with
     wanted = likely.select(F.col("a").alias("node")).union(likely.select("b")).union(long.select("node")).distinct()
@@ -187,7 +196,7 @@ def near_groups(docs: DataFrame, words_per_shingle: int = 5, percent: int = 80)
     sets = store(shingle_sets(texts, words_per_shingle, whole=True).join(wanted, ["doc_id", *KEY])
                  .select("node", "hashes").dropDuplicates(["node"]), "sets")
 
-    links = store(_overlaps(likely, sets).filter(F.col("common") * 100 >= F.col("all") * percent).select("a", "b"), "links")
+    links = store(_similar(likely, sets, percent), "links")
     links = _settle_long_lists(long, sets, links, percent)
     of = _components(links).withColumnRenamed("id", "node")
     linked = classes.select("node", "first_id", "members", *KEY).join(of, "node", "left")

@@ -35,11 +35,11 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of texts laid end to end in ``data`` (uint8) between
-    ``offsets``, and per text the position of its first word (one entry more
-    than there are texts)."""
-    inside = ~_SPACE[data]
+def spans(data: np.ndarray, offsets: np.ndarray, space: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each word of texts laid end to end in ``data`` (uint8)
+    between ``offsets``, and per text the position of its first word (one
+    entry more than there are texts). ``space`` marks the separating bytes."""
+    inside = ~space[data]
     edge = inside.copy()
     edge[1:] &= ~inside[:-1]
     cuts = offsets[:-1][offsets[:-1] < len(data)]
@@ -47,11 +47,20 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     starts = np.flatnonzero(edge)
     last = inside.copy()
     last[:-1] &= ~inside[1:] | edge[1:]
-    ends = np.flatnonzero(last) + 1
+    return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets)
+
+
+def hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the bytes between each start and end."""
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum((_LOWER[data] + np.uint64(1)) * _powers(_BASE, len(data)), out=sums[1:])
-    hashed = mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(data) + 1)[starts])
-    return hashed, np.searchsorted(starts, offsets)
+    return mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(data) + 1)[starts])
+
+
+def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes, and per text the position of its first word."""
+    starts, ends, first = spans(data, offsets)
+    return hashes(data, starts, ends), first
 
 
 def windows(hashed: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -71,9 +80,9 @@ def windows(hashed: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarra
     return out, begin
 
 
-def slices(texts: pa.Array):
+def slices(texts: pa.Array, size: int = SLICE_BYTES):
     """Cut a text column into (first row, byte data, offsets) slices of about
-    SLICE_BYTES; a longer text is one slice. Null texts are empty."""
+    ``size`` bytes; a longer text is one slice. Null texts are empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
     if not len(texts):
         return
@@ -82,6 +91,6 @@ def slices(texts: pa.Array):
     data = np.frombuffer(raw, dtype=np.uint8) if raw is not None and raw.size else np.zeros(0, dtype=np.uint8)
     row = 0
     while row < len(texts):
-        stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, side="right")) - 1)
+        stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, side="right")) - 1)
         yield row, data[offsets[row] : offsets[stop]], offsets[row : stop + 1] - offsets[row]
         row = stop
