@@ -5,6 +5,8 @@ Insults are found as written and in disguise (digits or signs for letters,
 ``1diot``, ``st*pid``). Further features are insults close to a second-person
 word, capitals and punctuation. The trees are fitted on at most ``SAMPLE``
 labelled rows; every fourth of them is left out and used for calibration.
+The word list is completed from those rows: word beginnings that stand almost
+only in toxic texts, which also covers languages without a list.
 
 Null texts count as empty. Without labels of both kinds every score is 0.
 """
@@ -21,9 +23,12 @@ from pyspark.sql import functions as F
 from buildstock.llm.features import DIGIT, LETTER, SPACE, SYMBOL, UPPER, count, measured, share
 from buildstock.llm.quality import labelled
 from buildstock.llm.shingles import hashes, spans
+from buildstock.llm.tables import store
 
 SAMPLE = 20_000
 NEAR = 4
+# learnt word beginnings: bytes, fewest toxic texts, least share of toxic texts, how many at most
+STEM, STEM_TEXTS, STEM_SHARE, STEMS = 8, 4, 0.8, 5000
 # insults in English, German, French and Spanish
 INSULTS = """
 asshole bastard bitch clown creep cretin cunt disgusting dumb dumbass fool freak fuck fucking garbage idiot idiots imbecile
@@ -47,7 +52,20 @@ _INSULTS = _hash_words(INSULTS + [w[:k] + "*" + w[k + 1 :] for w in INSULTS for
 _ADDRESS = _hash_words(ADDRESS)
 
 
-def abuse(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def learn_stems(rows: DataFrame) -> np.ndarray:
+    """Hashes of word beginnings typical of toxic texts; copies count once."""
+    words = F.split(F.lower("text"), r"[^\p{L}]+")
+    begun = F.array_distinct(F.transform(words, lambda w: F.substring(F.encode(w, "UTF-8"), 1, STEM)))
+    found = (rows.dropDuplicates(["text"]).select("label", F.explode(begun).alias("stem")).filter(F.length("stem") > 3)
+             .groupBy("stem").agg(F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("n"))
+             .filter((F.col("toxic") >= STEM_TEXTS) & (F.col("toxic") >= F.col("n") * STEM_SHARE))
+             .orderBy(F.desc("toxic"), "stem").limit(STEMS).collect())
+    data = np.frombuffer(b"".join(bytes(r["stem"]) for r in found), np.uint8)
+    ends = np.cumsum([0] + [len(r["stem"]) for r in found])
+    return np.unique(hashes(data, ends[:-1], ends[1:]))
+
+
+def abuse(data: np.ndarray, offsets: np.ndarray, stems: np.ndarray) -> np.ndarray:
     letter = LETTER[data]
     after = np.append(letter[1:], False)
     hidden = (_DISGUISE[data] != data) & after
@@ -65,7 +83,9 @@ def abuse(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     near = insult & (sums[np.minimum(at + NEAR + 1, len(address))] > sums[np.maximum(at - NEAR, 0)])
     words, size = np.diff(first), np.diff(offsets)
     hits = count(insult, first)
+    typical = count(np.isin(hashes(read, starts, np.minimum(ends, starts + STEM)), stems), first)
     return np.column_stack([
+        np.log1p(typical), share(typical, words),
         np.log1p(hits), share(hits, words), np.log1p(count(near, first)), np.log1p(count(disguised, first)),
         share(count(UPPER[data], offsets), size), share(count(SYMBOL[data], offsets), size),
         share(count(data == 33, offsets), size), share(count(DIGIT[data], offsets), size), share(count(SPACE[data], offsets), size),
@@ -75,11 +95,16 @@ def abuse(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def score_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, sample: int = SAMPLE) -> DataFrame:
     """(doc_id, score) per row of ``docs``, learnt from the ``usable`` rows of
     ``labels`` (doc_id, toxic)."""
-    known = labelled(docs, labels, "toxic", usable, sample)
-    rows = measured(known, abuse).join(F.broadcast(known.select("doc_id", "label").distinct()), "doc_id").select(
-        "doc_id", array_to_vector("features").alias("features"), F.col("label").cast("double").alias("label")).cache()
+    known = store(labelled(docs, labels, "toxic", usable, sample), "labelled-texts")
     calibrating = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(4)) == 0
-    everything = measured(docs, abuse)
+    stems = learn_stems(known.filter(~calibrating))
+
+    def measure(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        return abuse(data, offsets, stems)
+
+    rows = store(measured(known, measure).join(F.broadcast(known.select("doc_id", "label").distinct()), "doc_id").select(
+        "doc_id", array_to_vector("features").alias("features"), F.col("label").cast("double").alias("label")), "labelled-features")
+    everything = measured(docs, measure)
     if rows.filter(~calibrating).agg(F.countDistinct("label")).first()[0] < 2:
         return everything.select("doc_id", F.lit(0.0).alias("score"))
     trees = GBTClassifier(maxIter=15, maxDepth=3, stepSize=0.3, seed=7).fit(rows.filter(~calibrating))
