@@ -40,7 +40,8 @@ def _bigrams(words: list[str]) -> list[str]:
 
 
 def _line_bigrams(words: Column) -> Column:
-    pairs = F.zip_with(F.slice(words, F.lit(1), F.size(words) - 1), F.slice(words, F.lit(2), F.size(words) - 1),
+    rest = F.greatest(F.size(words) - 1, F.lit(0))
+    pairs = F.zip_with(F.slice(words, F.lit(1), rest), F.slice(words, F.lit(2), rest),
                        lambda a, b: F.concat_ws(" ", a, b))
     return F.array_distinct(pairs)
 
