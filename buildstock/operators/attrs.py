@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buildstock.session import sized_broadcast
 from buildstock.sources import nan_to_null
 from buildstock.sources.schemas import ATTRIBUTES
 
@@ -143,7 +142,7 @@ def harmonize(df: DataFrame, type_mapping: DataFrame, raw_col: str, source_cols:
     Unmatched rows get 'unclassified' and count as buildings. The mapping is
     a small fixed table, broadcast behind a row-count check.
     """
-    lookup = sized_broadcast(mapping_lookup(type_mapping))
+    lookup = mapping_lookup(type_mapping)
     out = df.withColumn("_raw", F.trim(F.col(raw_col)))
     for i, src in enumerate(source_cols):
         out = _join_mapping(out, lookup, src, i)

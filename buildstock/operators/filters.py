@@ -100,6 +100,22 @@ def confident(df: DataFrame, attribute: str, threshold: float) -> DataFrame:
     return df.filter((c > threshold) | c.isNull() | F.isnan(c))
 
 
+def not_estimated(df: DataFrame, attribute: str) -> DataFrame:
+    """Rows whose attribute has a source other than a model's estimate."""
+    return df.filter(F.col(f"{attribute}_source") != "estimated")
+
+
+def from_own_source(df: DataFrame, attribute: str) -> DataFrame:
+    """Rows whose attribute comes from the source of the footprint itself, so
+    was neither merged nor estimated."""
+    return df.filter(F.col(f"{attribute}_source") == F.col("geometry_source"))
+
+
+def filled_confidence(attribute: str) -> Column:
+    """Confidence with 1.0 where it is missing, as it is for ground truth."""
+    return F.coalesce(nan_to_null(F.col(f"{attribute}_confidence")), F.lit(1.0))
+
+
 def interval_width_flags(width: float, attribute: str = "height") -> dict[str, Column]:
     """The three published readings of 'interval narrower than width'.
 

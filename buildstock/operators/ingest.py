@@ -62,7 +62,7 @@ def present_regions(objects: DataFrame, version: str, fmt: str) -> DataFrame:
     ``{version}/buildings/{fmt}/`` carrying the token ``nuts_id=<code>``."""
     under = objects.filter(F.col("key").startswith(f"{version}/buildings/{fmt}/"))
     tokens = under.select(F.explode(F.split("key", "/")).alias("t")).filter(F.col("t").startswith("nuts_id="))
-    return tokens.select(F.substring("t", len("nuts_id=") + 1, 10_000).alias("nuts_id")).distinct()
+    return tokens.select(F.col("t").substr(F.lit(len("nuts_id=") + 1), F.length("t")).alias("nuts_id")).distinct()
 
 
 def plan(regions: DataFrame, present: DataFrame, reupload: bool) -> DataFrame:

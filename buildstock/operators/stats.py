@@ -50,7 +50,7 @@ def rollup(df: DataFrame, value_cols: Sequence[str], aggs: Sequence) -> DataFram
 
 def coverage(df: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """Share (percent of all buildings) of ground-truth, merged and estimated
-    values per attribute, and their sum."""
+    values per attribute, and their sum; NULL when there are no buildings."""
     aggs = [F.count(F.lit(1)).alias("_n")]
     for a in attributes:
         o = attrs.origin(a)
@@ -60,7 +60,7 @@ def coverage(df: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame
     rows = [
         F.struct(
             F.lit(a).alias("attribute"),
-            *[(F.col(f"{a}__{cls}") * 100.0 / F.col("_n")).alias(name) for cls, name in (("ground_truth", "gt_pct"), ("merged", "merged_pct"), ("estimated", "estimated_pct"))],
+            *[F.try_divide(F.col(f"{a}__{cls}") * 100.0, F.col("_n")).alias(name) for cls, name in (("ground_truth", "gt_pct"), ("merged", "merged_pct"), ("estimated", "estimated_pct"))],
         )
         for a in attributes
     ]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from buildstock import sources
 from buildstock.functions import geometry
 from buildstock.operators import attrs, filters, stats
-from buildstock.session import scratch_path, sized_broadcast
+from buildstock.session import scratch_path
 from buildstock.sources.schemas import ATTRIBUTES
 
 # Query box used by the envelope filters (EPSG:3035 metres).
@@ -371,7 +371,7 @@ def region_names_page(spark: SparkSession, root: str, limit: int = 50, offset: i
     """Region codes of the building table with names, in code order, one
     page at a time; ``total`` is the number of codes."""
     codes = sources.footprints(spark, root).select(F.col("nuts_id").alias("code")).distinct()
-    names = sized_broadcast(sources.admin_areas(spark, root).select(F.col("area_id").alias("code"), "area_name"))
+    names = sources.admin_areas(spark, root).select(F.col("area_id").alias("code"), "area_name")
     named = codes.join(names, "code", "left").select(
         "code", F.coalesce("area_name", F.lit("Unknown region")).alias("name")
     )
@@ -401,3 +401,34 @@ def city_statistics(spark: SparkSession, root: str) -> DataFrame:
 def region_statistics(spark: SparkSession, root: str) -> DataFrame:
     """The same statistics per NUTS3 region."""
     return stats.building_statistics(_with_area(spark, root), "region_id")
+
+
+TYPE_NOT_ESTIMATED_SQL = """
+SELECT id, type, type_source FROM footprints WHERE type_source <> 'estimated'
+"""
+
+
+def type_not_estimated(spark: SparkSession, root: str) -> DataFrame:
+    """Buildings whose type was observed or merged, not estimated."""
+    return filters.not_estimated(sources.footprints(spark, root), "type").select("id", "type", "type_source")
+
+
+TYPE_FROM_OWN_SOURCE_SQL = """
+SELECT id, type, type_source FROM footprints WHERE type_source = geometry_source
+"""
+
+
+def type_from_own_source(spark: SparkSession, root: str) -> DataFrame:
+    """Buildings whose type comes from the same source as their footprint."""
+    return filters.from_own_source(sources.footprints(spark, root), "type").select("id", "type", "type_source")
+
+
+FILLED_TYPE_CONFIDENCE_SQL = """
+SELECT id, type, CASE WHEN type_confidence IS NULL OR isnan(type_confidence) THEN 1.0 ELSE type_confidence END AS type_confidence
+FROM footprints
+"""
+
+
+def filled_type_confidence(spark: SparkSession, root: str) -> DataFrame:
+    """Type confidence of every building, 1.0 where ground truth has none."""
+    return sources.footprints(spark, root).select("id", "type", filters.filled_confidence("type").alias("type_confidence"))

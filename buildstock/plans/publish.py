@@ -3,6 +3,7 @@ profiles and the two-phase version publish."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,11 +31,15 @@ def buildings_ingest(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def _present(spark: SparkSession, objects: DataFrame, out: str, version: str, fmt: str) -> DataFrame:
-    """Regions present in the listing or already in the target folder."""
+    """Regions present in the listing or already in the target folder. Only a
+    missing folder counts as empty: after a refused listing regions would be
+    written twice."""
     listed = ingest.present_regions(objects, version, fmt)
     try:
         written = inventory.scan(spark, out, "*.parquet")
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return listed
     return listed.unionByName(ingest.present_regions(written, version, fmt)).distinct()
 
@@ -94,7 +99,7 @@ def version_publish(
     if run_upload:
         phases.append(_upload(spark, b, objects, target, version, "parquet", reupload))
     if run_conversion:
-        for fmt, profile in (("gpkg", export.gpkg_profile), ("shp", export.shp_profile)):
+        for fmt, profile in export.PROFILES.items():
             phases.append(_upload(spark, b, objects, target, version, fmt, reupload, profile))
     if not phases:
         return spark.createDataFrame([], "nuts_id string, format string, action string")

@@ -1,4 +1,4 @@
-"""Session helpers: recommended settings, checkpoint folder, sized broadcast."""
+"""Session helpers: recommended settings, checkpoint folder."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Settings every job here relies on: UTC session time (all stored timestamps
 # are UTC), adaptive execution for skewed regions and cells, Arrow for the
@@ -74,13 +73,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder (survives lost executors)."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Broadcast ``df`` only when its row count is proven below ``max_rows``.
-
-    Dimension tables (boundaries, mappings) are small, but the check keeps a
-    grown input on the shuffle path instead of exhausting executor memory.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -16,6 +16,9 @@ CASES = [
     (buildings.authoritative_buildings, buildings.AUTHORITATIVE_BUILDINGS_SQL),
     (buildings.open_license_buildings, buildings.OPEN_LICENSE_BUILDINGS_SQL),
     (buildings.attribute_origin, buildings.ATTRIBUTE_ORIGIN_SQL),
+    (buildings.type_not_estimated, buildings.TYPE_NOT_ESTIMATED_SQL),
+    (buildings.type_from_own_source, buildings.TYPE_FROM_OWN_SOURCE_SQL),
+    (buildings.filled_type_confidence, buildings.FILLED_TYPE_CONFIDENCE_SQL),
     (buildings.confident_type, buildings.CONFIDENT_TYPE_SQL),
     (buildings.height_interval_dialects, buildings.HEIGHT_INTERVAL_DIALECTS_SQL),
     (buildings.fused_attributes, buildings.FUSED_ATTRIBUTES_SQL),
