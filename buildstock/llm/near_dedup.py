@@ -127,6 +127,16 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(nodes, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
 
+def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shingles of a batch of sets, one class that holds each and how many do:
+    what near copies have in common leaves a task once, not once per copy."""
+    for batch in batches:
+        lists = batch.column("hashes")
+        owner = np.repeat(batch.column("node").to_numpy(), np.diff(lists.offsets.to_numpy()))
+        found, at, n = np.unique(lists.flatten().to_numpy(), return_index=True, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(owner[at]), pa.array(n)], ["h", "node", "n"])
+
+
 def _settle_long_lists(members: DataFrame, sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
     """``links`` and what connects similar classes that share a long list.
 
@@ -140,8 +150,8 @@ def _settle_long_lists(members: DataFrame, sets: DataFrame, links: DataFrame, pe
     set size.
     """
     used = sets.join(members.select("node").distinct(), "node", "left_semi")
-    owners = used.select("node", F.explode("hashes").alias("h")).groupBy("h").agg(
-        F.min("node").alias("node"), F.count(F.lit(1)).alias("n"))
+    owners = used.select("node", "hashes").mapInArrow(_holders, "h long, node long, n long").groupBy("h").agg(
+        F.min("node").alias("node"), F.sum("n").alias("n"))
     own = owners.filter("n = 1").groupBy("node").agg(F.count(F.lit(1)).alias("own"))
     known = used.select("node", F.size("hashes").alias("size")).join(own, "node", "left").fillna(0, ["own"])
     members = store(members.join(known, "node"), "list-members")
