@@ -31,6 +31,8 @@ MARKER = "▁"
 # below any piece: a character without a piece costs this more than the worst piece
 FALLBACK = 10.0
 MATRIX_BYTES = 4 << 20
+# parts that texts have in common are split once in so many bytes
+SHARED_BYTES = 4 << 20
 # files mark pieces that no merge makes with a score below this; single
 # characters among them stay in use, at the worst usual score
 UNUSED = -1e8
@@ -198,7 +200,7 @@ def decode_texts(docs: DataFrame, model_file: str, column: str = "decoded") -> D
 
 
 def _encode_column(p: Pieces, batch: pa.RecordBatch) -> Iterator[tuple[int, pa.Array]]:
-    for row, data, offsets in slices(batch.column("text")):
+    for row, data, offsets in slices(batch.column("text"), SHARED_BYTES):
         ids, at = encode(p, data, offsets)
         yield row, pa.ListArray.from_arrays(at.astype(np.int32), ids.astype(np.int32))
 

@@ -18,8 +18,8 @@ _LOWER[65:91] += np.uint64(32)
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 # texts are hashed in slices of about this many bytes: eight 8-byte columns of
-# working memory per text byte stay near 250 MB
-SLICE_BYTES = 4 << 20
+# working memory per text byte then reuse freed memory instead of fresh pages
+SLICE_BYTES = 1 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
