@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from buildstock.operators import attrs
 from buildstock.sources import nan_to_null
 
 DOUBLE_COLUMNS = (
@@ -90,12 +91,15 @@ def register_profile(name: str, fn: Callable[[DataFrame], DataFrame]) -> None:
 
 
 def write_by_region(rows: DataFrame, out: str, replace: bool = False) -> None:
-    """One file set per nuts_id under ``out/nuts_id=<code>/``. Range
-    partitioning on the region (and id) lets a large region spread over
-    several tasks and files. With ``replace`` the regions written replace
-    their earlier copies (and only those); otherwise regions are added and
-    nothing existing is removed."""
-    writer = rows.repartitionByRange("nuts_id", "id").write.partitionBy("nuts_id")
+    """One file set per nuts_id under ``out/nuts_id=<code>/``, rows sorted by
+    source type, region_id and city_id (those that the format has), so
+    row-group statistics prune filters on them. Range partitioning lets a
+    large region spread over several tasks and files. With ``replace`` the
+    regions written replace their earlier copies (and only those); otherwise
+    regions are added and nothing existing is removed."""
+    layout = {"geometry_source": attrs.source_type(F.col("geometry_source")), "region_id": F.col("region_id"), "city_id": F.col("city_id")}
+    keys = [F.col("nuts_id"), *(key for name, key in layout.items() if name in rows.columns), F.col("id")]
+    writer = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).write.partitionBy("nuts_id")
     if replace:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:

@@ -3,7 +3,7 @@ incremental upload planning and two-phase publishing."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buildstock.functions import geometry
@@ -11,7 +11,6 @@ from buildstock.operators import attrs, export
 from buildstock.sources import normalise_nan
 
 TYPES = ("residential", "non-residential")
-SORT_KEYS = ("_source_type", "region_id", "city_id")
 
 
 def rejection_reason(valid_geometry: Column) -> Column:
@@ -29,34 +28,18 @@ def rejection_reason(valid_geometry: Column) -> Column:
 def validate(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid rows with NaN as NULL, quarantined rows with ``reason``).
 
-    Every copy of a repeated id is quarantined. The id count is a window per
-    id; ids are unique apart from the repeats, so no partition is large.
+    Every copy of a repeated id is quarantined. Repeats are counted on the id
+    column alone, and rows without an id take no part in the join.
     """
     d = normalise_nan(raw)
-    d = d.withColumn("_valid_geom", geometry.measures(F.col("geometry")).valid)
-    d = d.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy("id")))
-    reason = F.coalesce(rejection_reason(F.col("_valid_geom")), F.when((F.col("_copies") > 1) & F.col("id").isNotNull(), "repeated id"))
-    d = d.withColumn("reason", reason).drop("_valid_geom", "_copies")
+    named = d.filter(F.col("id").isNotNull())
+    repeated = named.groupBy("id").count().filter("count > 1").select("id", F.lit(True).alias("_repeated"))
+    d = named.join(repeated, "id", "left").unionByName(d.filter(F.col("id").isNull()), allowMissingColumns=True)
+    reason = F.coalesce(rejection_reason(geometry.measures(F.col("geometry")).valid), F.when(F.col("_repeated"), "repeated id"))
+    d = d.select(*raw.columns, reason.alias("reason"))
     return d.filter(F.col("reason").isNull()).drop("reason"), d.filter(F.col("reason").isNotNull())
 
 
-def write_sorted_by_region(rows: DataFrame, out: str) -> None:
-    """Write partitioned by nuts_id, rows sorted by source type, region_id,
-    city_id inside each file, so row-group statistics prune bbox-like and
-    region-prefix filters. Range partitioning spreads a large region over
-    several tasks; only the partitions written are replaced."""
-    keyed = rows.withColumn("_source_type", attrs.source_type(F.col("geometry_source")))
-    (
-        keyed.repartitionByRange("nuts_id", *SORT_KEYS)
-        .sortWithinPartitions("nuts_id", *SORT_KEYS)
-        .drop("_source_type")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("nuts_id")
-        .parquet(out)
-    )
-
-
 def present_regions(objects: DataFrame, version: str, fmt: str) -> DataFrame:
     """Regions (nuts_id) with at least one object under
     ``{version}/buildings/{fmt}/`` carrying the token ``nuts_id=<code>``."""

@@ -20,7 +20,7 @@ def buildings_ingest(spark: SparkSession, root: str, out: str | None = None) ->
     raw = sources.footprints(spark, root, normalise=False)
     valid, rejected = ingest.validate(raw)
     checked = cut_lineage(valid.withColumn("reason", F.lit(None).cast("string")).unionByName(rejected))
-    ingest.write_sorted_by_region(checked.filter(F.col("reason").isNull()).drop("reason"), f"{target}/buildings")
+    export.write_by_region(checked.filter(F.col("reason").isNull()).drop("reason"), f"{target}/buildings", replace=True)
     checked.filter(F.col("reason").isNotNull()).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "nuts_id"
     ).parquet(f"{target}/quarantine")
