@@ -307,119 +307,134 @@ def repair(parts):
 def coverage(a_parts, b_list):
     """Slab decomposition of A against several polygons B_i.
 
-    Returns (w, in_a, masks): for every elementary y-gap of every slab its
-    area weight, whether it lies in A, and the bitmask of the B_i covering
-    it. Any union of a subset S of the B_i then gives
-    |A ∩ ∪S| = sum(w[in_a & (masks & S != 0)]) and
-    |A ∪ ∪S| = sum(w[in_a | (masks & S != 0)]). At most 62 polygons.
+    Returns (w, in_a, cover): for every elementary y-gap of every slab its
+    area, whether it lies in A, and a row of flags telling which B_i cover it.
+    The area of A shared with a union of some B_i is then
+    ``w[in_a & cover[:, S].any(axis=1)].sum()``.
     """
-    if len(b_list) > 62:
-        raise ValueError("coverage handles at most 62 polygons at once")
-    ea = wkb.edges(a_parts)
-    ebs = [wkb.edges(b) for b in b_list]
-    if len(ea) == 0:
-        return np.zeros(0), np.zeros(0, dtype=bool), np.zeros(0, dtype=np.int64)
-    origin = ea[0, 0:2].copy()
-    shift = np.concatenate([origin, origin])
-    groups = [ea - shift] + [eb - shift if len(eb) else np.zeros((0, 4)) for eb in ebs]
-    owners = np.concatenate([np.full(len(g), k) for k, g in enumerate(groups)]).astype(np.int64)
-    e = np.concatenate(groups)
-    n_owner = len(groups)
+    outlines = [wkb.edges(a_parts)] + [wkb.edges(b) for b in b_list]
+    nothing = np.zeros(0), np.zeros(0, dtype=bool), np.zeros((0, len(b_list)), dtype=bool)
+    if len(outlines[0]) == 0:
+        return nothing
+    owners = np.repeat(np.arange(len(outlines)), [len(o) for o in outlines])
+    e = np.concatenate([o.reshape(-1, 4) for o in outlines]) - np.tile(outlines[0][0, 0:2], 2)
     xs = np.unique(np.concatenate([e[:, 0], e[:, 2], _segment_crossing_xs(e)]))
-    if len(xs) < 2:
-        return np.zeros(0), np.zeros(0, dtype=bool), np.zeros(0, dtype=np.int64)
-    xm = (xs[:-1] + xs[1:]) / 2.0
-    width = np.diff(xs)
-    x1, y1, x2, y2 = e[:, 0], e[:, 1], e[:, 2], e[:, 3]
+    x1, y1, x2, y2 = e.T
     lo, hi = np.minimum(x1, x2), np.maximum(x1, x2)
-    span = (lo[None, :] < xm[:, None]) & (xm[:, None] < hi[None, :])
-    with np.errstate(divide="ignore", invalid="ignore"):
-        slope = (y2 - y1) / (x2 - x1)
-        y = np.where(span, y1[None, :] + (xm[:, None] - x1[None, :]) * slope[None, :], np.nan)
-    order = np.argsort(y, axis=1, kind="stable")
-    ys = np.take_along_axis(y, order, axis=1)
-    own = owners[order]
-    valid = ~np.isnan(ys)
-    toggles = np.zeros(ys.shape + (n_owner,), dtype=np.int64)
-    rows, cols = np.nonzero(valid)
-    toggles[rows, cols, own[rows, cols]] = 1
-    parity = (np.cumsum(toggles, axis=1) % 2)[:, :-1, :]
-    gaps = np.nan_to_num(ys[:, 1:] - ys[:, :-1])
-    w = (gaps * width[:, None]).ravel()
-    in_a = (parity[..., 0] == 1).ravel()
-    bits = (1 << np.arange(n_owner - 1, dtype=np.int64)) if n_owner > 1 else np.zeros(0, dtype=np.int64)
-    masks = (parity[..., 1:].astype(np.int64) * bits).sum(axis=2).ravel() if n_owner > 1 else np.zeros(len(w), dtype=np.int64)
-    keep = w > 0
-    return w[keep], in_a[keep], masks[keep]
+    found = [nothing]
+    step = max(1, 4_000_000 // len(e))  # slabs at a time: bounds the slab x edge arrays
+    for first in range(0, len(xs) - 1, step):
+        edge = xs[first : first + step + 1]
+        mid = (edge[:-1] + edge[1:]) / 2.0
+        slab, k = np.nonzero((lo < mid[:, None]) & (mid[:, None] < hi))
+        if len(slab) == 0:
+            continue
+        y = y1[k] + (mid[slab] - x1[k]) * (y2[k] - y1[k]) / (x2[k] - x1[k])
+        order = np.lexsort((y, slab))
+        slab, k, y = slab[order], k[order], y[order]
+        # a closed outline crosses each slab an even number of times, so the
+        # flags are all false again where the next slab begins
+        crossed = np.zeros((len(k), len(outlines)), dtype=bool)
+        crossed[np.arange(len(k)), owners[k]] = True
+        inside = np.logical_xor.accumulate(crossed, axis=0)[:-1]
+        w = np.where(slab[1:] == slab[:-1], np.diff(y), 0.0) * np.diff(edge)[slab[:-1]]
+        found.append((w[w > 0], inside[w > 0, 0], inside[w > 0, 1:]))
+    w, in_a, cover = zip(*found)
+    return np.concatenate(w), np.concatenate(in_a), np.concatenate(cover)
+
+
+def _clusters(cover):
+    """Columns of ``cover`` grouped so that columns of different groups never
+    share a row."""
+    touch = (cover.astype(np.float32).T @ cover.astype(np.float32)) > 0
+    left, groups = set(range(cover.shape[1])), []
+    while left:
+        group, edge = set(), {min(left)}
+        while edge:
+            group |= edge
+            edge = set(np.flatnonzero(touch[sorted(edge)].any(axis=0)).tolist()) - group
+        groups.append(np.array(sorted(group)))
+        left -= group
+    return groups
+
+
+def _best_columns(cover, gain, tol):
+    """Columns whose union of rows has the largest summed ``gain``; ties (up
+    to ``tol``) -> fewer columns, then the lexicographically smaller list.
+
+    Branch and bound. A column that can add nothing whatever else is chosen is
+    dropped, one that pays in any case is taken, and only the rest branches.
+    """
+    plus, minus = np.maximum(gain, 0.0), np.maximum(-gain, 0.0)
+    best, members = 0.0, []
+    stack = [(np.zeros(len(gain), dtype=bool), np.arange(cover.shape[1]), [])]
+    while stack:
+        covered, free, chosen = stack.pop()
+        while len(free):
+            left = cover[:, free] & ~covered[:, None]
+            sharing = left.sum(axis=1)
+            alone = left & (sharing == 1)[:, None]
+            up = plus @ left
+            useless = up - minus @ alone <= tol
+            if useless.any():
+                free = free[~useless]
+                continue
+            sure = plus @ alone - minus @ left > tol
+            if not sure.any():
+                break
+            covered = covered | left[:, sure].any(axis=1)
+            chosen, free = chosen + free[sure].tolist(), free[~sure]
+        value = float(gain[covered].sum())
+        if len(free) == 0:
+            chosen = sorted(chosen)
+            if value > best + tol or (value >= best - tol and (len(chosen), chosen) < (len(members), members)):
+                best, members = value, chosen
+            continue
+        # each column pays at least its share of the rows it has in common with others
+        share = (minus / np.maximum(sharing, 1)) @ left
+        worth = np.maximum(1.0 - share / up, 0.0)
+        bound = value + float(plus @ (left * worth).max(axis=1))
+        if bound < best - tol or (bound <= best + tol and len(chosen) >= len(members) > 0):
+            continue
+        pick = int(np.argmax(up))
+        rest = np.delete(free, pick)
+        stack.append((covered, rest, chosen))
+        stack.append((covered | left[:, pick], rest, chosen + [int(free[pick])]))
+    return members
 
 
-def best_subset(w, in_a, masks, ids, exhaustive_limit: int = 10):
+def best_subset(w, in_a, cover, ids):
     """Subset S of the polygons maximising IoU(A, ∪S); ties -> fewer members,
     then the lexicographically smaller sorted id list.
 
-    Up to ``exhaustive_limit`` candidates every subset is scored at once.
-    Beyond it, candidates are split into clusters that overlap each other
-    (clusters add up independently) and the ratio is maximised exactly by
-    Dinkelbach iteration over per-cluster subset choices.
-    Returns (member indices, iou).
+    The ratio is maximised by Dinkelbach iteration: at a given ratio every
+    cluster of overlapping polygons is settled on its own, for any number of
+    polygons. Returns (member indices in id order, iou).
     """
-    n = len(ids)
-    if n == 0:
+    if len(ids) == 0:
         return [], 0.0
-    area_a = float(w[in_a].sum())
-    if n <= exhaustive_limit:
-        subsets = np.arange(1, 1 << n, dtype=np.int64)
-        cov = (masks[None, :] & subsets[:, None]) != 0
-        inter = (cov & in_a[None, :]) @ w
-        union = (cov | in_a[None, :]) @ w
-        with np.errstate(divide="ignore", invalid="ignore"):
-            iou = np.where(union > 0, inter / union, 0.0)
-        best = iou.max()
-        tied = subsets[np.isclose(iou, best, rtol=0, atol=1e-12)]
-        members = [[i for i in range(n) if s >> i & 1] for s in tied]
-        members.sort(key=lambda m: (len(m), sorted(ids[i] for i in m)))
-        return members[0], float(best)
-    # clusters of candidates that overlap each other (share covered gaps)
-    parent = list(range(n))
-
-    def find(x):
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    for m in np.unique(masks):
-        members = [i for i in range(n) if m >> i & 1]
-        for i in members[1:]:
-            ra, rb = find(members[0]), find(i)
-            if ra != rb:
-                parent[rb] = ra
-    clusters = {}
-    for i in range(n):
-        clusters.setdefault(find(i), []).append(i)
-    options = []
-    for cl in clusters.values():
-        sel = np.zeros(len(w), dtype=bool)
-        for i in cl:
-            sel |= (masks >> i & 1).astype(bool)
-        opts = [(0.0, 0.0, [])]
-        for s in range(1, 1 << len(cl)):
-            sub = [cl[k] for k in range(len(cl)) if s >> k & 1]
-            smask = sum(1 << i for i in sub)
-            cov = sel & ((masks & smask) != 0)
-            opts.append((float(w[cov & in_a].sum()), float(w[cov & ~in_a].sum()), sub))
-        options.append(opts)
-    lam = 0.0
-    for _ in range(100):
-        chosen = [max(opts, key=lambda o: (o[0] - lam * o[1], -len(o[2]))) for opts in options]
-        num = sum(o[0] for o in chosen)
-        den = area_a + sum(o[1] for o in chosen)
-        new = num / den if den > 0 else 0.0
-        if abs(new - lam) <= 1e-15:
+    order = np.array(sorted(range(len(ids)), key=lambda i: ids[i]))
+    # cells covered by the same polygons count as one; of equal polygons the first can stand for all
+    cells, at = np.unique(np.column_stack([in_a, cover[:, order]]), axis=0, return_inverse=True)
+    area = np.bincount(at.ravel(), w, minlength=len(cells))
+    inside, cover = cells[:, 0], cells[:, 1:]
+    _, distinct = np.unique(cover, axis=1, return_index=True)
+    distinct = np.sort(distinct)
+    cover = cover[:, distinct]
+    total, whole = float(area.sum()), float(area[inside].sum())
+    groups = [(g, cover[:, g].any(axis=1)) for g in _clusters(cover)]
+    ratio, members = 0.0, []
+    while True:
+        gain = np.where(inside, area, -ratio * area)
+        found = sorted(int(g[i]) for g, rows in groups for i in _best_columns(cover[np.ix_(rows, g)], gain[rows], 1e-12 * total))
+        hit = cover[:, found].any(axis=1)
+        union = float(area[inside | hit].sum())
+        reached = float(area[inside & hit].sum()) / union if union > 0 else 0.0
+        members = found or members
+        if reached <= ratio + 1e-14:
             break
-        lam = new
-    members = sorted(i for o in chosen for i in o[2])
-    return members, lam
+        ratio = reached
+    return [int(order[distinct[i]]) for i in members or [0]], max(ratio, reached)
 
 
 def _group_product(na: np.ndarray, nb: np.ndarray):
