@@ -28,11 +28,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from buildstock.llm.ragged import gather, starts
+from buildstock.llm.ragged import starts
 from buildstock.llm.shingles import slices, spans
 
 BLOCK_TOKENS = 1 << 20
-ENCODE_BYTES = 16 << 20
+# texts are encoded in slices of about this many bytes, their distinct words so many at a time
+ENCODE_BYTES, ENCODE_WORDS = 16 << 20, 20_000
+_LETTER, _MARK, _SPACE = (np.isin(np.arange(256), list(x)) for x in (
+    b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", b"!\"#$%&()*+,-./:;=?", b" \t\n\v\f\r"))
 
 
 def pack(ids: np.ndarray, width: int) -> bytes:
@@ -55,19 +58,25 @@ def unpack(packed: bytes, width: int, start: int, stop: int) -> np.ndarray:
 
 def encode(tokenizer: Tokenizer, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of texts laid end to end, each followed by ``end_id``, and where
-    each text's ids start. For tokenizers that drop white space: every
-    distinct word is encoded once."""
-    begin, end, first = spans(data, offsets)
-    sizes = end - begin
-    flat = data[np.repeat(begin - starts(sizes)[:-1], sizes) + np.arange(sizes.sum())]
-    column = pa.LargeStringArray.from_buffers(len(sizes), pa.py_buffer(starts(sizes)), pa.py_buffer(flat)).dictionary_encode()
-    known = tokenizer.encode_batch_fast(column.dictionary.to_pylist(), add_special_tokens=False)
-    lists = [e.ids for e in known]
-    at = starts(np.array([len(x) for x in lists] + [1], dtype=np.int64))
-    ids = np.fromiter((i for x in [*lists, [end_id]] for i in x), dtype=np.uint32, count=at[-1])
-    codes = np.insert(column.indices.to_numpy().astype(np.int64), first[1:], len(lists))
-    out, each = gather(ids, at, codes)
-    return out, each[first + np.arange(len(first))]
+    each text's ids start. For tokenizers that drop white space and keep
+    letters apart from punctuation: every distinct piece between such places
+    is encoded once."""
+    cut = np.zeros(len(data), dtype=bool)
+    cut[spans(data, offsets)[0]] = True
+    cut[1:] |= _LETTER[data[:-1]] & _MARK[data[1:]]
+    first = np.searchsorted(np.flatnonzero(cut), offsets)
+    solid = ~_SPACE[data]
+    flat, sizes = data[solid], np.append(np.flatnonzero(cut[solid]), solid.sum())
+    column = pa.LargeStringArray.from_buffers(len(sizes) - 1, pa.py_buffer(sizes), pa.py_buffer(flat)).dictionary_encode()
+    codes, words = column.indices.to_numpy(), column.dictionary
+    del cut, solid, flat, sizes, column
+    known = []
+    for k in range(0, len(words), ENCODE_WORDS):
+        found = tokenizer.encode_batch_fast(words.slice(k, ENCODE_WORDS).to_pylist(), add_special_tokens=False)
+        known.append(pa.array([e.ids for e in found], pa.large_list(pa.uint32())))
+    known.append(pa.array([[end_id]], pa.large_list(pa.uint32())))
+    out = pa.concat_arrays(known).take(pa.array(np.insert(codes, first[1:], len(words))))
+    return out.values.to_numpy(), out.offsets.to_numpy()[first + np.arange(len(first))]
 
 
 def write_packed(docs: DataFrame, tokenizer_file: str, end_id: int, path: str) -> None:

@@ -17,4 +17,6 @@ def gather(values: np.ndarray, begin: np.ndarray, chosen: np.ndarray) -> tuple[n
     List i of ``values`` lies between ``begin[i]`` and ``begin[i + 1]``."""
     lengths = begin[chosen + 1] - begin[chosen]
     at = starts(lengths)
-    return values[np.repeat(begin[chosen] - at[:-1], lengths) + np.arange(at[-1])], at
+    index = np.arange(at[-1])
+    index += np.repeat(begin[chosen] - at[:-1], lengths)
+    return values[index], at

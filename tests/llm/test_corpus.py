@@ -11,6 +11,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from buildstock.llm import decontaminate, exact_dedup, html_text, licences, near_dedup, packed_ids, piece_codec, quality, token_counts, toxicity
+from buildstock.llm.shingles import slices
 
 SCHEMA = "doc_id long, text string, score string, kept string, row string"
 VOCABULARY = [a + b for a in "ba ke lo mi nu ra so ti vu ze".split() for b in "n r s l m t".split()]
@@ -135,6 +137,15 @@ def test_packed_ids_equal_the_library(spark, docs, texts, tmp_path):
         start += len(ids)
 
 
+def test_pieces_between_letters_and_marks_encode_alone():
+    """Made-up texts with marks, combining signs and special strings where words are taken apart."""
+    model, odd = Tokenizer.from_file(WORDS), [
+        "", "a", "don't,stop. It's≠ x", "á, b?\u0301!é.", "<|endoftext|>,a.<|startoftext|>!", "c(d)e\x1cf", "ΑΣ,ΑΣ. aΣ,b", "a'll.b'"]
+    for _, data, offsets in slices(pa.array(odd)):
+        ids, at = packed_ids.encode(model, data, offsets, 2)
+        assert [ids[a:b].tolist() for a, b in zip(at[:-1], at[1:])] == [[*e.ids, 2] for e in model.encode_batch(odd, add_special_tokens=False)]
+
+
 def test_pieces_decode_to_the_same_text(docs):
     out = piece_codec.decode_texts(piece_codec.encode_texts(docs.limit(1000), PIECES), PIECES)
     assert out.filter(F.col("decoded") != F.coalesce("text", F.lit(""))).count() == 0 and out.count() == docs.count()
