@@ -33,7 +33,7 @@ from buildstock.llm.shingles import slices, spans
 
 BLOCK_TOKENS = 1 << 20
 # texts are encoded in slices of about this many bytes, their distinct words so many at a time
-ENCODE_BYTES, ENCODE_WORDS = 16 << 20, 20_000
+ENCODE_BYTES, ENCODE_WORDS = 4 << 20, 4_000
 _LETTER, _MARK, _SPACE = (np.isin(np.arange(256), list(x)) for x in (
     b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", b"!\"#$%&()*+,-./:;=?", b" \t\n\v\f\r"))
 
@@ -101,6 +101,9 @@ def write_packed(docs: DataFrame, tokenizer_file: str, end_id: int, path: str) -
                         "lengths": pa.array([np.diff(at[low : high + 1])], pa.list_(pa.int64())),
                         "packed": pa.array([pack(ids[at[low] : at[high]], width)], pa.binary())})
                     low, block = high, block + 1
+                # an idle worker would keep this memory from the executor's next stages
+                del data, offsets, ids, at
+                pa.default_memory_pool().release_unused()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
