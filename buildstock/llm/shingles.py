@@ -63,6 +63,15 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return hashes(data, starts, ends), first
 
 
+def joined(hashed: np.ndarray, at: np.ndarray, length: np.ndarray, size: int) -> np.ndarray:
+    """One hash for each run of ``length`` words, at most ``size``, from ``at``."""
+    out = length.astype(np.uint64)
+    for k in range(size):
+        live = length > k
+        out[live] = mix(out[live] * _BASE + hashed[at[live] + k])
+    return out
+
+
 def windows(hashed: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all windows of ``size`` consecutive words inside one text,
     and per text the position of its first window. A text with fewer words
@@ -72,12 +81,7 @@ def windows(hashed: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarra
     begin = np.concatenate([[0], np.cumsum(made)])
     text = np.repeat(np.arange(len(counts)), made)
     at = first[:-1][text] + np.arange(begin[-1]) - begin[:-1][text]
-    length = np.minimum(counts[text], size)
-    out = length.astype(np.uint64)
-    for k in range(size):
-        live = length > k
-        out[live] = mix(out[live] * _BASE + hashed[at[live] + k])
-    return out, begin
+    return joined(hashed, at, np.minimum(counts[text], size), size), begin
 
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES):

@@ -202,6 +202,17 @@ def test_benchmark_items_are_found_with_other_values(spark):
     assert sorted(str(r.doc_id) for r in decontaminate.drop_contaminated(docs, items).collect()) == ["3", "4", "5", "None"]
 
 
+def test_one_copy_of_a_benchmark_item_is_enough(spark):
+    task = "A train with {} leaves at {} and covers {} km before it meets {} from {} at noon"
+    series = "Continue the series 2, 4, 6, 8, 10, 12, 14, 16"
+    items = spark.createDataFrame([(1, task.format("Anna", 9, 120, "Otto", "Bonn")), (2, series)], "item_id long, text string")
+    copy, other, third = (task.format(*v) for v in (("Anna", 9, 120, "Otto", "Bonn"), ("Peter", 7, 80, "Maria", "Rome"), ("Paul", 5, 60, "Lisa", "Oslo")))
+    rows = [(1, f"{copy}. {other}. {third}"), (2, f"Sheet. {series}. End"), (3, "In stock: 3, 5, 9, 11, 17, 20, 21, 40, 41, 50"),
+            (4, f"{other.replace('covers', 'then quickly covers')}. {third.replace('covers', 'then quickly covers')}")]
+    found = decontaminate.find_benchmark_items(spark.createDataFrame(rows, "doc_id long, text string"), items)
+    assert {(r.doc_id, r.item_id): r.changed > 0 for r in found.collect()} == {(1, 1): False, (2, 2): False, (4, 1): True}
+
+
 @pytest.mark.parametrize("column, score", [("quality", "quality"), ("toxic", "toxicity")])
 def test_held_out_accuracy(spark, root_small, column, score):
     docs, labels = (spark.read.parquet(f"{root_small}/{t}.parquet") for t in ("documents", "labels"))
