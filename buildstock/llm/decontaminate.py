@@ -5,7 +5,8 @@ and capitalised words inside a sentence become typed placeholders. Windows of
 ``WINDOW`` template words are joined by hash; windows of placeholders only, as
 in a series of numbers, keep their words. An item counts as contained when one
 copy in the document has enough of its windows and replaces words
-consistently: the same original always by the same substitute.
+consistently: the same original always by the same substitute. Windows with
+names are also joined with the names as words, without regard to case.
 
 A bitmap of fixed size, made from the windows of all items, lets each task
 drop the document windows that can't match before anything is shuffled; it
@@ -51,7 +52,9 @@ _UNIT_HASHES = _unit_hashes()
 def template_windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Window hashes and where each text's windows start; for every window the
     position of its first word, its number of words and whether it is made of
-    placeholders only; all word hashes and which are placeholders."""
+    placeholders only; all word hashes and which are placeholders; the windows
+    with names, their hashes with the names as plain words, and which words
+    are placeholders then."""
     starts, ends, first = spans(data, offsets, _SEPARATES)
     hashed = hashes(data, starts, ends)
     number = DIGIT[data[starts]]
@@ -73,7 +76,11 @@ def template_windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     slots = np.append(0, np.cumsum(slot))
     bare = slots[at + length] - slots[at] == length
     made[bare] = joined(hashed, at[bare], length[bare], WINDOW)
-    return made, begin, at, length, bare, hashed, slot
+    value = (number | unit)[whole]
+    names = np.append(0, np.cumsum(slot & ~value))
+    named = np.flatnonzero(names[at + length] > names[at])
+    spelled = joined(np.where(value, typed, hashed), at[named], length[named], WINDOW)
+    return made, begin, at, length, bare, hashed, slot, named, spelled, value
 
 
 def _windows(rows: DataFrame, key: str, bitmap=None) -> DataFrame:
@@ -86,20 +93,22 @@ def _windows(rows: DataFrame, key: str, bitmap=None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in slices(batch.column("text")):
-                made, begin, at, length, bare, hashed, slot = template_windows(data, offsets)
-                chosen = np.arange(len(made))
-                if bitmap is not None:
-                    place = made % np.uint64(BITS)
-                    chosen = np.flatnonzero(bitmap.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1)
-                text = np.searchsorted(begin, chosen, side="right") - 1
+                made, begin, at, length, bare, hashed, slot, named, spelled, value = template_windows(data, offsets)
                 n_bare = np.diff(np.append(0, np.cumsum(bare))[begin])
-                slots = [hashed[a:b][slot[a:b] & ~c].view(np.int64) for a, b, c in zip(at[chosen], (at + length)[chosen], bare[chosen])]
-                source = pa.array(text + row)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(key).take(source), batch.column("part").take(source), pa.array(chosen - begin[text]),
-                     pa.array(made[chosen].view(np.int64)), pa.array(slots, pa.list_(pa.int64())), pa.array(bare[chosen]),
-                     pa.array(np.diff(begin)[text]), pa.array(n_bare[text])],
-                    [key, "part", "at", "window", "slots", "bare", "n", "n_bare"])
+                # texts in lower case show no names, so windows with names have a second form
+                for window, index, replaced, plain in ((made, np.arange(len(made)), slot, bare), (spelled, named, value, np.zeros_like(bare))):
+                    if bitmap is not None:
+                        place = window % np.uint64(BITS)
+                        hit = np.flatnonzero(bitmap.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1)
+                        window, index = window[hit], index[hit]
+                    text = np.searchsorted(begin, index, side="right") - 1
+                    slots = [hashed[a:b][replaced[a:b] & ~c].view(np.int64) for a, b, c in zip(at[index], (at + length)[index], plain[index])]
+                    source = pa.array(text + row)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(key).take(source), batch.column("part").take(source), pa.array(index - begin[text]),
+                         pa.array(window.view(np.int64)), pa.array(slots, pa.list_(pa.int64())), pa.array(bare[index]),
+                         pa.array(np.diff(begin)[text]), pa.array(n_bare[text])],
+                        [key, "part", "at", "window", "slots", "bare", "n", "n_bare"])
 
     kind = rows.schema[key].dataType.simpleString()
     return rows.filter(F.col(key).isNotNull()).select(key, "text", F.xxhash64("text").alias("part")).mapInArrow(

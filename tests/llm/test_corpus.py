@@ -213,6 +213,14 @@ def test_one_copy_of_a_benchmark_item_is_enough(spark):
     assert {(r.doc_id, r.item_id): r.changed > 0 for r in found.collect()} == {(1, 1): False, (2, 2): False, (4, 1): True}
 
 
+def test_benchmark_items_are_found_in_lower_case(spark):
+    text = "Der Zug mit Anna verlässt um 9 Uhr den Bahnhof Bonn und trifft nach 120 km den Zug mit Otto aus Rom am Hafen von Genua"
+    items = spark.createDataFrame([(1, text), (2, text.lower().replace("zug", "bus"))], "item_id long, text string")
+    docs = spark.createDataFrame([(1, text.lower()), (2, text.lower().replace("120", "80")), (3, text.replace("Zug", "Bus"))], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.find_benchmark_items(docs, items).collect()}
+    assert {(1, 1), (2, 1), (3, 2)} <= found
+
+
 @pytest.mark.parametrize("column, score", [("quality", "quality"), ("toxic", "toxicity")])
 def test_held_out_accuracy(spark, root_small, column, score):
     docs, labels = (spark.read.parquet(f"{root_small}/{t}.parquet") for t in ("documents", "labels"))
