@@ -4,8 +4,8 @@ A parser passes over the page once and yields blocks: the text between two
 block-level tags, with the tags counted. The ratio of text to tags, smoothed
 over neighbouring blocks with a Gaussian, is high in articles and low in menus.
 Blocks above the threshold form clusters; the smallest section element that
-holds most of the clustered text is the content region, and all its blocks
-are returned, short ones too. Elements that are never content (menus, forms,
+encloses all clusters of running text, or the article around most of it, is the
+content region, and all its blocks are returned, short ones too. Elements that are never content (menus, forms,
 scripts, adverts, notices, comments) are skipped by tag, role or class.
 
 Null, empty and text-free pages give an empty text.
@@ -13,6 +13,7 @@ Null, empty and text-free pages give an empty text.
 
 from __future__ import annotations
 
+import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -33,23 +34,27 @@ _ASIDE = re.compile(
     r"promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)($|[\s_-])", re.I)
 _ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu"}
 _SPACE = re.compile(r"\s+")
+# characters outside links from which a block counts as running text
+PROSE = 60
 KERNEL = np.exp(-0.5 * (np.arange(-2, 3) / 1.0) ** 2)
 
 
 class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.found: list[tuple[str, int, tuple[int, ...]]] = []
+        self.found: list[tuple[str, int, tuple[int, ...], int]] = []
         self.open: list[tuple[str, bool]] = []
         self.sections: list[int] = [0]
         self.parts: list[str] = []
-        self.tags = self.skipping = self.made = 0
+        self.articles: set[int] = set()
+        self.mains: set[int] = set()
+        self.tags = self.skipping = self.made = self.links = self.linked = 0
 
     def end_block(self) -> None:
         text = _SPACE.sub(" ", "".join(self.parts)).strip()
         if text:
-            self.found.append((text, self.tags, tuple(self.sections)))
-        self.parts, self.tags = [], 0
+            self.found.append((text, self.tags, tuple(self.sections), self.linked))
+        self.parts, self.tags, self.linked = [], 0, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -66,9 +71,14 @@ class _Blocks(HTMLParser):
             tag not in ("html", "body", "article", "main") and bool(_ASIDE.search(named)))
         self.open.append((tag, skipped))
         self.skipping += skipped
+        self.links += tag == "a"
         if tag in SECTIONS:
             self.made += 1
             self.sections.append(self.made)
+            if tag == "article":
+                self.articles.add(self.made)
+            elif tag == "main" or given.get("role") == "main":
+                self.mains.add(self.made)
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -79,6 +89,7 @@ class _Blocks(HTMLParser):
         while self.open:
             name, skipped = self.open.pop()
             self.skipping -= skipped
+            self.links -= name == "a"
             if name in SECTIONS:
                 self.sections.pop()
             if name == tag:
@@ -87,6 +98,31 @@ class _Blocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.skipping:
             self.parts.append(data)
+            self.linked += len(data) if self.links else 0
+
+
+def _inside(path: tuple[int, ...], kind: set[int]) -> tuple[int, ...]:
+    """``path`` down to its first section of a kind; empty if it has none."""
+    return next((path[: i + 1] for i, s in enumerate(path) if s in kind), ())
+
+
+def _region(blocks: list[tuple[str, int, tuple[int, ...], int]], clustered: np.ndarray, parser: _Blocks) -> int:
+    """The smallest section that encloses the section with most of the
+    clustered text and every other clustered block of running text. Inside an
+    article or main element only what such elements hold counts."""
+    held: dict[int, int] = defaultdict(int)
+    for (text, _, sections, _), good in zip(blocks, clustered):
+        for s in sections if good else ():
+            held[s] += len(text)
+    # sections are numbered as they open, so the highest number is the innermost
+    core = max((s for s, n in held.items() if 2 * n > held[0]), default=0)
+    paths = [next(p[: p.index(core) + 1] for _, _, p, _ in blocks if core in p)]
+    paths += [p for (text, _, p, linked), good in zip(blocks, clustered) if good and len(text) - linked >= max(PROSE, linked)]
+    for kind in (parser.articles, parser.mains):
+        if _inside(paths[0], kind):
+            paths = [p for p in (_inside(p, kind) for p in paths) if p]
+            break
+    return os.path.commonprefix(paths)[-1]
 
 
 def main_text(page: str) -> str:
@@ -98,17 +134,11 @@ def main_text(page: str) -> str:
     blocks = parser.found
     if not blocks:
         return ""
-    ratio = np.array([len(text) / (1 + tags) for text, tags, _ in blocks])
+    ratio = np.array([len(text) / (1 + tags) for text, tags, _, _ in blocks])
     weight = np.convolve(np.ones(len(ratio) + 4), KERNEL, "valid")
     smooth = np.convolve(np.pad(ratio, 2), KERNEL, "valid") / weight
-    clustered = smooth >= smooth.mean() - smooth.std()
-    held: dict[int, int] = defaultdict(int)
-    for (text, _, sections), good in zip(blocks, clustered):
-        for s in sections if good else ():
-            held[s] += len(text)
-    # sections are numbered as they open, so the highest number is the innermost
-    region = max((s for s, n in held.items() if 2 * n > held[0]), default=0)
-    return "\n".join(text for text, _, sections in blocks if region in sections)
+    region = _region(blocks, smooth >= smooth.mean() - smooth.std(), parser)
+    return "\n".join(text for text, _, sections, _ in blocks if region in sections)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

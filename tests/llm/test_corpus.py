@@ -183,6 +183,14 @@ def test_page_text_is_the_article():
     assert html_text.main_text("") == "" and html_text.main_text("<p>") == "" and html_text.main_text("a < b") == "a < b"
 
 
+def test_page_text_keeps_all_sections_of_an_article():
+    parts = [" ".join([f"Sentence {i} of the text goes on for a while."] * n) for i, n in enumerate((4, 12, 4))]
+    sections = "".join(f"<section><p>{p}</p></section>" for p in parts)
+    menu = "<div><a href=x>Home</a> <a href=y>All pages of this site</a></div>"
+    assert html_text.main_text(f"<body>{menu}<article><h1>Title</h1>{sections}</article><div>Imprint</div></body>") == "\n".join(["Title", *parts])
+    assert html_text.main_text(f"<body>{menu}<div><h1>Title</h1>{sections}</div><div>Imprint</div></body>") == "\n".join(["Title", *parts])
+
+
 def test_licence_notices(spark):
     rows = [(1, "Some text.\nReleased under the MIT License.\nMore."), (2, "released under the mit licence, the MIT license"), (3, None), (4, ""),
             (5, "This work is licensed under the GNU General Public License, version 3."), (6, "the license of the driver was released")]
