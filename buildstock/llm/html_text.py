@@ -5,8 +5,9 @@ block-level tags, with the tags counted. The ratio of text to tags, smoothed
 over neighbouring blocks with a Gaussian, is high in articles and low in menus.
 Blocks above the threshold form clusters; the smallest section element that
 encloses all clusters of running text, or the article around most of it, is the
-content region, and all its blocks are returned, short ones too. Elements that are never content (menus, forms,
-scripts, adverts, notices, comments) are skipped by tag, role or class.
+content region, and all its blocks are returned, short ones too. Scripts and controls are skipped by tag; menus,
+forms, adverts, notices and comments by tag, role or class, unless they hold
+most of the text: then the name says nothing about the content.
 
 Null, empty and text-free pages give an empty text.
 """
@@ -24,54 +25,99 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SKIPPED = set("script style noscript template nav footer aside form button select textarea iframe svg head dialog menu object".split())
+SKIPPED = set("script style noscript template button select textarea iframe svg head object".split())
+ASIDES = set("nav footer aside form dialog menu".split())
 SECTIONS = set("article main section div td body".split())
 BLOCKS = SECTIONS | set("""address blockquote caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hgroup hr html li ol p
 pre summary table tbody tfoot thead th tr ul""".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_ASIDE = re.compile(
-    r"(^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu|modal|nav\w*|newsletter|notice|popup|"
-    r"promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)($|[\s_-])", re.I)
+_DISCUSSION = r"comments?|disqus|replies|respond"
+_NAMES = (rf"(?:{_DISCUSSION}|ads?|advert[a-z]*|banner|breadcrumbs?|cookies?|consent|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|"
+          r"popup|promo[a-z]*|related|share|sharing|sidebar|social|sponsor[a-z]*|subscribe|toolbar|widget)")
+# words that only place or shape what another word names
+_PLACES = (r"(?:\d+(?:x\d+)?|area|articles?|bar|block|bottom|box|buttons?|container|content|global|header|icons?|inner|items?|left|links?|list|main|media|"
+           r"outer|page|posts?|primary|right|secondary|section|site|slot|sticky|text|top|unit|wrap|wrapper)")
+# whole names: "site-footer" is a footer, "has-sidebar" and "share-price" are neither sidebar nor sharing
+_ASIDE = re.compile(rf"(?:^|\s)(?:{_PLACES}[_-]+)*{_NAMES}(?:[_-]+(?:{_NAMES}|{_PLACES}))*(?:$|\s)", re.I)
+_TALK = re.compile(rf"(?:^|[\s_-])(?:{_DISCUSSION})(?:$|[\s_-])", re.I)
 _ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu"}
 _SPACE = re.compile(r"\s+")
 # characters outside links from which a block counts as running text
 PROSE = 60
+# an open element ends when one of these starts, unless the second set lies between
+_CELLS = {"td", "th", "caption", "table", "button", "object"}
+_ENDED_BY = {"li": ({"li"}, {"ul", "ol", "menu"} | _CELLS), "dt": ({"dt", "dd"}, {"dl"} | _CELLS), "dd": ({"dt", "dd"}, {"dl"} | _CELLS),
+             "body": ({"head"}, set()), "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}), "tr": ({"tr"}, {"table"})}
+_IN_TABLES = set("caption tbody td tfoot th thead tr".split())
 KERNEL = np.exp(-0.5 * (np.arange(-2, 3) / 1.0) ** 2)
 
 
 class _Blocks(HTMLParser):
+    """Blocks as (parts, tags, sections); a part is a run of text with the
+    asides it stands in and whether it is linked."""
+
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.found: list[tuple[str, int, tuple[int, ...], int]] = []
-        self.open: list[tuple[str, bool]] = []
+        self.found: list[tuple[list[tuple[str, tuple[int, ...], bool]], int, tuple[int, ...]]] = []
+        self.open: list[tuple[str, bool, bool]] = []
         self.sections: list[int] = [0]
-        self.parts: list[str] = []
+        self.asides: tuple[int, ...] = ()
+        self.parts: list[tuple[str, tuple[int, ...], bool]] = []
         self.articles: set[int] = set()
         self.mains: set[int] = set()
-        self.tags = self.skipping = self.made = self.links = self.linked = 0
+        self.talks: set[int] = set()
+        self.tags = self.skipping = self.made = self.links = 0
 
     def end_block(self) -> None:
-        text = _SPACE.sub(" ", "".join(self.parts)).strip()
-        if text:
-            self.found.append((text, self.tags, tuple(self.sections), self.linked))
-        self.parts, self.tags, self.linked = [], 0, 0
+        if self.parts:
+            self.found.append((self.parts, self.tags, tuple(self.sections)))
+        self.parts, self.tags = [], 0
+
+    def end_element(self) -> str:
+        name, skipped, aside = self.open.pop()
+        self.skipping -= skipped
+        self.links -= name == "a"
+        if aside:
+            self.asides = self.asides[:-1]
+        if name in SECTIONS:
+            self.sections.pop()
+        return name
+
+    def end_implied(self, ended: set[str], within: set[str]) -> None:
+        for i in range(len(self.open) - 1, -1, -1):
+            if self.open[i][0] in ended:
+                while len(self.open) > i:
+                    self.end_element()
+                return
+            if self.open[i][0] in within:
+                return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if tag in BLOCKS:
             self.end_block()
-        elif tag == "br":
-            self.parts.append(" ")
+            if tag not in _IN_TABLES:
+                self.end_implied({"p"}, _CELLS)
+            if tag in _ENDED_BY:
+                self.end_implied(*_ENDED_BY[tag])
+        elif tag == "br" and not self.skipping:
+            self.parts.append((" ", self.asides, False))
         if tag in VOID:
             return
         given = dict(attrs)
-        named = f"{given.get('class') or ''} {given.get('id') or ''}"
-        page_header = tag == "header" and not any(t in ("article", "main") for t, _ in self.open)
-        skipped = tag in SKIPPED or page_header or "hidden" in given or given.get("role") in _ROLES or (
-            tag not in ("html", "body", "article", "main") and bool(_ASIDE.search(named)))
-        self.open.append((tag, skipped))
+        skipped = tag in SKIPPED or "hidden" in given
+        named = [given.get("class") or "", given.get("id") or ""]
+        page_header = tag == "header" and not any(t in ("article", "main") for t, *_ in self.open)
+        aside = tag in ASIDES or page_header or given.get("role") in _ROLES or (
+            tag not in ("html", "body", "article", "main") and any(n and _ASIDE.search(n) for n in named))
+        self.open.append((tag, skipped, aside))
         self.skipping += skipped
         self.links += tag == "a"
+        if aside:
+            self.made += 1
+            self.asides += (self.made,)
+            if any(_TALK.search(n) for n in named):
+                self.talks.add(self.made)
         if tag in SECTIONS:
             self.made += 1
             self.sections.append(self.made)
@@ -84,21 +130,40 @@ class _Blocks(HTMLParser):
         self.tags += 1
         if tag in BLOCKS:
             self.end_block()
-        if not any(t == tag for t, _ in self.open):
-            return
-        while self.open:
-            name, skipped = self.open.pop()
-            self.skipping -= skipped
-            self.links -= name == "a"
-            if name in SECTIONS:
-                self.sections.pop()
-            if name == tag:
-                return
+        if any(t == tag for t, *_ in self.open):
+            while self.end_element() != tag:
+                pass
 
     def handle_data(self, data: str) -> None:
         if not self.skipping:
-            self.parts.append(data)
-            self.linked += len(data) if self.links else 0
+            self.parts.append((data, self.asides, self.links > 0))
+
+    def misnamed(self) -> set[int]:
+        """Asides that hold most of the text of all articles, or of the page if
+        it has none. Discussions can be longer than what they discuss; they
+        count only if there is no other text."""
+        declared = self.articles | self.mains
+        every = [(len(data.strip()), asides, not declared.isdisjoint(sections)) for parts, _, sections in self.found for data, asides, _ in parts]
+        texts = [t for t in every if t[0] and self.talks.isdisjoint(t[1])] or [t for t in every if t[0]]
+        texts = [t for t in texts if t[2]] or texts
+        held: dict[int, int] = defaultdict(int)
+        for n, asides, _ in texts:
+            for a in asides:
+                held[a] += n
+        total = sum(n for n, *_ in texts)
+        return {a for a, n in held.items() if 2 * n > total}
+
+    def blocks(self) -> list[tuple[str, int, tuple[int, ...], int]]:
+        """(text, tags, sections, linked characters) of blocks with text
+        outside the asides."""
+        kept = self.misnamed()
+        out = []
+        for parts, tags, sections in self.found:
+            used = [(data, linked) for data, asides, linked in parts if kept.issuperset(asides)]
+            text = _SPACE.sub(" ", "".join(data for data, _ in used)).strip()
+            if text:
+                out.append((text, tags, sections, sum(len(data) for data, linked in used if linked)))
+        return out
 
 
 def _inside(path: tuple[int, ...], kind: set[int]) -> tuple[int, ...]:
@@ -131,7 +196,7 @@ def main_text(page: str) -> str:
     parser.feed(page)
     parser.close()
     parser.end_block()
-    blocks = parser.found
+    blocks = parser.blocks()
     if not blocks:
         return ""
     ratio = np.array([len(text) / (1 + tags) for text, tags, _, _ in blocks])

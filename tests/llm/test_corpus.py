@@ -191,6 +191,15 @@ def test_page_text_keeps_all_sections_of_an_article():
     assert html_text.main_text(f"<body>{menu}<div><h1>Title</h1>{sections}</div><div>Imprint</div></body>") == "\n".join(["Title", *parts])
 
 
+@pytest.mark.parametrize("around", [
+    '<div class="content has-sidebar"><article>{}</article></div>', '<div class="elementor-widget">{}</div>', '<div class="widget"><article>{}</article></div>',
+    '<form id="page">{}</form>', '<div><p class="promo">Buy now{}</div>', '<div><ul><li class="share">Share<li>{}</ul></div>'])
+def test_page_text_is_not_lost_by_names_around_it(around):
+    text = "This article goes on for long enough to be taken for the content of the page."
+    page = f"<body><nav><a href=x>Home</a></nav>{around.format(f'<p>{text}<p>{text}')}<div class='site-footer'>Imprint</div></body>"
+    assert html_text.main_text(page) == f"{text}\n{text}"
+
+
 def test_licence_notices(spark):
     rows = [(1, "Some text.\nReleased under the MIT License.\nMore."), (2, "released under the mit licence, the MIT license"), (3, None), (4, ""),
             (5, "This work is licensed under the GNU General Public License, version 3."), (6, "the license of the driver was released")]
