@@ -207,6 +207,19 @@ def test_licence_notices(spark):
     assert {(r.doc_id, r.licence) for r in found.collect()} == {(1, "mit"), (5, "gpl-3.0")}
 
 
+def test_licences_in_headers_full_texts_and_longer_lines(spark):
+    mit = """MIT License\n\nCopyright (c) 2024 Example\n\nPermission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal\nin the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell\ncopies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:\n\nThe above copyright notice shall be included."""
+    gpl = """# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation; either version 2 of the License, or\n# (at your option) any later version.\nimport os"""
+    rows = [(1, mit), (2, gpl), (3, "Copyright (c) 2024 Example Ltd. All rights reserved."), (4, "A tool.\nThis tool is released under\nthe MIT License, see there."),
+            (5, "Intro\nReleased under the MIT License.\nMore"), (6, "All rights are reserved for members")]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id, r.licence) for r in found.collect()) == [(1, "mit"), (2, "gpl-2.0"), (3, "all-rights-reserved"), (4, "mit"), (5, "mit")]
+
+
 def test_benchmark_items_are_found_with_other_values(spark):
     items = spark.createDataFrame([(1, "A train with Anna leaves at 9 and covers 120 km before it meets the other train from Bonn at noon")],
                                   "item_id long, text string")
