@@ -18,6 +18,7 @@ from buildstock.llm import (
     piece_codec,
     quality,
     toxicity,
+    vector_codes,
 )
 from buildstock.llm.tables import read
 from buildstock.llm.token_counts import count_tokens
@@ -89,3 +90,8 @@ def licence_notices(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark items contained in documents, re-parameterised ones too."""
     return decontaminate.find_benchmark_items(read(spark, root, "documents"), read(spark, root, "benchmark"))
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Four-byte codes of all embeddings with their errors."""
+    return vector_codes.vector_codes(read(spark, root, "embeddings"))
