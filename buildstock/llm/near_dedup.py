@@ -34,9 +34,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from buildstock.llm.components import components
 from buildstock.llm.shingles import mix, slices, windows, words
 from buildstock.llm.tables import look_up, store
-from buildstock.operators.graph import connected_components
 
 SKETCH = 32
 RISK = 1e-6
@@ -122,11 +122,6 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return counted.filter(F.col("common") * 100 >= (F.col("sizes") - F.col("common")) * percent).select("a", "b")
 
 
-def _components(links: DataFrame) -> DataFrame:
-    nodes = links.select(F.col("a").alias("id")).union(links.select(F.col("b").alias("id")))
-    return connected_components(nodes, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-
-
 def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shingles of a batch of sets, one class that holds each and how many do:
     what near copies have in common leaves a task once, not once per copy."""
@@ -137,8 +132,10 @@ def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(owner[at]), pa.array(n)], ["h", "node", "n"])
 
 
-def _settle_long_lists(members: DataFrame, sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
-    """``links`` and what connects similar classes that share a long list.
+def _settle_long_lists(members: DataFrame, sets: DataFrame, links: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Components of ``links`` and of what connects similar classes that share
+    a long list: (node, component), and for components that belong together
+    (component, whole). A class without a link has its own number as component.
 
     Long lists hold groups of many near copies of one text. The ``own``
     shingles of a class, found in no other class of these lists, tell how far
@@ -160,7 +157,7 @@ def _settle_long_lists(members: DataFrame, sets: DataFrame, links: DataFrame, pe
     led = members.select("value", F.col("node").alias("a")).join(leaders, "value").filter("a != b").select("a", "b").distinct()
     links = store(links.union(_similar(led, sets, percent)), "links")
 
-    of = _components(links).select(F.col("id").alias("node"), "component")
+    of = store(components(links), "first-components")
     placed = store(members.join(of, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed")
     # the leader's component needs no comparison within itself: pairs start from the other members
     home = leaders.join(placed.select("value", F.col("node").alias("b"), F.col("component").alias("home")), ["value", "b"])
@@ -179,7 +176,8 @@ def _settle_long_lists(members: DataFrame, sets: DataFrame, links: DataFrame, pe
         placed.join(content, "node").alias("y"),
         (x("value") == y("value")) & (x("at") == y("size")) & (x("component") != y("component")) & possible
         & (first == x("value")) & (shared * 100 >= (x("size") + y("size") - shared) * percent))
-    return store(links.union(found.select(x("node").alias("a"), y("node").alias("b"))), "links")
+    bridges = store(found.select(x("component").alias("a"), y("component").alias("b")).distinct(), "bridges")
+    return of, store(components(bridges).select(F.col("node").alias("component"), F.col("component").alias("whole")), "bridged")
 
 
 def near_groups(docs: DataFrame, words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -207,9 +205,9 @@ def near_groups(docs: DataFrame, words_per_shingle: int = 5, percent: int = 80)
                  .select("node", "hashes").dropDuplicates(["node"]), "sets")
 
     links = store(_similar(likely, sets, percent), "links")
-    links = _settle_long_lists(long, sets, links, percent)
-    of = _components(links).withColumnRenamed("id", "node")
-    linked = classes.select("node", "first_id", "members", *KEY).join(of, "node", "left")
+    of, bridged = _settle_long_lists(long, sets, links, percent)
+    placed = classes.select("node", "first_id", "members", *KEY).join(of, "node", "left").withColumn("at", F.coalesce("component", "node"))
+    linked = placed.join(bridged.withColumnRenamed("component", "at"), "at", "left").withColumn("component", F.coalesce("whole", "component"))
     smallest = linked.filter("component is not null").groupBy("component").agg(F.min("first_id").alias("smallest"))
     answers = linked.join(smallest, "component", "left").select(
         *KEY, "members", F.coalesce("smallest", "first_id").alias("component_id"))
