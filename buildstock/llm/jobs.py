@@ -56,8 +56,7 @@ def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Piece ids of every document, the text decoded from them and whether it
     equals the original."""
     model = _tokenizer("piece_bpe_32k.model")
-    encoded = piece_codec.encode_texts(read(spark, root, "documents").select("doc_id", "text"), model)
-    return piece_codec.decode_texts(encoded, model).select(
+    return piece_codec.round_trip(read(spark, root, "documents").select("doc_id", "text"), model).select(
         "doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "decoded",
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
 

@@ -9,8 +9,14 @@ Two neighbouring bytes that no piece holds side by side are a safe boundary:
 the best split never crosses it. Texts are cut there, and each distinct part
 of a batch is split once, all parts of similar length together.
 
+Files of merge-based models hold the order of merges instead of log scores.
+Merges are learnt from the most frequent pair down, so a piece's log score then
+follows from its place by Zipf's law (see ``log_scores``).
+
 Decoding restores every text exactly. Null and empty texts have no ids and
-decode to an empty text.
+decode to an empty text. Texts of any length are encoded whole; of splits with
+the same score, the one found first stays, which is the same in every run. Rows
+that repeat a text get the same ids.
 """
 
 from __future__ import annotations
@@ -36,6 +42,8 @@ SHARED_BYTES = 4 << 20
 # files mark pieces that no merge makes with a score below this; single
 # characters among them stay in use, at the worst usual score
 UNUSED = -1e8
+# flattens Zipf's law for the very first pieces, as Mandelbrot's form of it does
+ZIPF_SHIFT = 10.0
 
 
 @dataclass
@@ -82,6 +90,16 @@ def _double_array(texts: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.n
     return base, check, piece
 
 
+def log_scores(score: np.ndarray) -> np.ndarray:
+    """``score`` itself if it holds log scores. Whole numbers that fall with
+    every piece are places in the order of merges: a piece's share of a text is
+    then taken as inversely proportional to its place."""
+    if len(score) < 2 or (score != np.floor(score)).any() or len(np.unique(score)) < len(score) / 2:
+        return score
+    weight = 1 / (score.max() - score + ZIPF_SHIFT)
+    return np.log(weight / weight.sum())
+
+
 def load_pieces(model_file: str) -> Pieces:
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     ids = range(model.vocab_size())
@@ -97,8 +115,9 @@ def load_pieces(model_file: str) -> Pieces:
     joined = np.zeros((256, 256), dtype=bool)
     for text in plain:
         joined[list(text[:-1]), list(text[1:])] = True
-    usual = score[list(plain.values())]
-    least = float(usual[usual > UNUSED].min())
+    usual = [i for i in plain.values() if score[i] > UNUSED]
+    score[usual] = log_scores(score[usual])
+    least = float(score[usual].min())
     for text, i in plain.items():
         if score[i] <= UNUSED and len(text.decode()) == 1:
             score[i] = least
@@ -191,35 +210,59 @@ def decode(p: Pieces, ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.n
 
 def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     """``docs`` with ``piece_ids`` (array of ids) added or replaced."""
-    return _mapped(docs, model_file, "piece_ids", "array<int>", _encode_column)
+    return _mapped(docs, model_file, {"piece_ids": "array<int>"}, _encoded)
 
 
 def decode_texts(docs: DataFrame, model_file: str, column: str = "decoded") -> DataFrame:
     """``docs`` with the text of ``piece_ids`` in ``column``."""
-    return _mapped(docs, model_file, column, "string", _decode_column)
+    return _mapped(docs, model_file, {column: "string"}, _decoded)
+
+
+def round_trip(docs: DataFrame, model_file: str, column: str = "decoded") -> DataFrame:
+    """Both steps at once: ``piece_ids`` and, in ``column``, the text decoded
+    from them. One Python worker per task does both."""
+    return _mapped(docs, model_file, {"piece_ids": "array<int>", column: "string"}, _encoded_and_decoded)
+
+
+def _id_lists(ids: np.ndarray, at: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(at.astype(np.int32), ids.astype(np.int32))
+
+
+def _text_column(p: Pieces, ids: np.ndarray, at: np.ndarray) -> pa.Array:
+    data, offsets = decode(p, ids, at)
+    return pa.LargeStringArray.from_buffers(len(at) - 1, pa.py_buffer(offsets), pa.py_buffer(data)).cast(pa.string())
+
+
+def _encoded(p: Pieces, batch: pa.RecordBatch) -> Iterator[tuple[int, list[pa.Array]]]:
+    for row, data, offsets in slices(batch.column("text"), SHARED_BYTES):
+        yield row, [_id_lists(*encode(p, data, offsets))]
 
 
-def _encode_column(p: Pieces, batch: pa.RecordBatch) -> Iterator[tuple[int, pa.Array]]:
+def _encoded_and_decoded(p: Pieces, batch: pa.RecordBatch) -> Iterator[tuple[int, list[pa.Array]]]:
     for row, data, offsets in slices(batch.column("text"), SHARED_BYTES):
         ids, at = encode(p, data, offsets)
-        yield row, pa.ListArray.from_arrays(at.astype(np.int32), ids.astype(np.int32))
+        yield row, [_id_lists(ids, at), _text_column(p, ids, at)]
 
 
-def _decode_column(p: Pieces, batch: pa.RecordBatch) -> Iterator[tuple[int, pa.Array]]:
+def _decoded(p: Pieces, batch: pa.RecordBatch) -> Iterator[tuple[int, list[pa.Array]]]:
     lists = batch.column("piece_ids")
     at = lists.offsets.to_numpy().astype(np.int64)
-    data, offsets = decode(p, lists.flatten().to_numpy(), at - at[0])
-    yield 0, pa.LargeStringArray.from_buffers(len(lists), pa.py_buffer(offsets), pa.py_buffer(data)).cast(pa.string())
+    yield 0, [_text_column(p, lists.flatten().to_numpy(), at - at[0])]
 
 
-def _mapped(docs: DataFrame, model_file: str, column: str, kind: str, made) -> DataFrame:
+def _mapped(docs: DataFrame, model_file: str, added: dict[str, str], made) -> DataFrame:
     pieces = docs.sparkSession.sparkContext.broadcast(load_pieces(model_file))
-    rest = docs.drop(column)
+    # a text column that is replaced is still read
+    rest = docs if "text" in added else docs.drop(*added)
+    kept = [c for c in rest.columns if c not in added]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, values in made(pieces.value, batch):
-                own = batch.slice(row, len(values))
-                yield pa.RecordBatch.from_arrays([*own.columns, values], [*own.schema.names, column])
+                own = batch.slice(row, len(values[0]))
+                yield pa.RecordBatch.from_arrays([*(own.column(c) for c in kept), *values], [*kept, *added])
+                # an idle worker would keep this memory from the executor's next stages
+                pa.default_memory_pool().release_unused()
 
-    return rest.mapInArrow(run, f"{rest._jdf.schema().toDDL()}, {column} {kind}" if rest.columns else f"{column} {kind}")
+    types = [f"{rest.select(f'`{c}`')._jdf.schema().toDDL()}" for c in kept] + [f"`{c}` {kind}" for c, kind in added.items()]
+    return rest.mapInArrow(run, ", ".join(types))
