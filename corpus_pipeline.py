@@ -37,8 +37,7 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Adds ``piece_ids``; ``text`` becomes the text decoded from them, so the
     stored corpus is what a model will see."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = piece_codec.encode_texts(docs, model)
-    return piece_codec.decode_texts(encoded, model, "text")
+    return piece_codec.round_trip(docs, model, "text")
 
 
 STAGES = [
