@@ -269,9 +269,9 @@ def shape_descriptors(parts, turn_threshold_deg: float = 10.0) -> dict | None:
 def repair(parts):
     """Close rings, drop consecutive repeats, orient outer CCW / holes CW.
 
-    Returns (status, repaired parts or None): 'valid' when nothing changed,
-    'repaired' when every ring is then usable (>= 4 vertices, non-zero area),
-    'removed' otherwise.
+    Returns (status, repaired parts or None): 'removed' when a ring is then
+    unusable (fewer than 4 vertices or no area), else 'repaired' when something
+    changed and 'valid' when nothing did.
     """
     if parts is None:
         return "removed", None
@@ -297,11 +297,9 @@ def repair(parts):
                 usable = False
             new_rings.append(np.ascontiguousarray(r))
         out.append(new_rings)
-    if not changed:
-        return "valid", parts
-    if usable and out:
-        return "repaired", out
-    return "removed", None
+    if not usable or not out:
+        return "removed", None
+    return ("repaired", out) if changed else ("valid", parts)
 
 
 def coverage(a_parts, b_list):

@@ -27,17 +27,17 @@ PRIO = {"gov": 0, "osm": 1, "msft": 2}
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 def test_knn_candidates_brute_force(spark, sf):
     root = data_root(sf)
-    rows = [r for r in _rows(spark, root) if r.area != 0]
+    points = {}
+    for r in _rows(spark, root):
+        if r.area != 0:
+            points.setdefault((r.kind, r.source_id), []).append((r.x, r.y))
     picked = {}
-    for a in rows:
-        for kind in {r.kind for r in rows} - {a.kind}:
-            near = sorted(
-                ((np.hypot(a.x - b.x, a.y - b.y), b.source_id, b.fid, b) for b in rows if b.kind == kind),
-                key=lambda t: (t[0], t[1], t[2]),
-            )
-            for d, _, _, b in [t for t in near if t[0] <= 25][:3]:
-                left, right = (a, b) if PRIO.get(a.kind, 3) < PRIO.get(b.kind, 3) else (b, a)
-                key = (left.source_id, right.source_id)
+    for a, own in points.items():
+        for kind in {k for k, _ in points} - {a[0]}:
+            near = sorted((min(np.hypot(x - u, y - v) for x, y in own for u, v in other), b[1], b) for b, other in points.items() if b[0] == kind)
+            for d, _, b in [t for t in near if t[0] <= 25][:3]:
+                left, right = (a, b) if PRIO.get(a[0], 3) < PRIO.get(b[0], 3) else (b, a)
+                key = (left[1], right[1])
                 picked[key] = min(picked.get(key, np.inf), d)
     got = {(r.left_id, r.right_id): r.dist for r in jobs.knn_candidates(spark, root).collect()}
     assert got.keys() == picked.keys()
@@ -76,13 +76,27 @@ def test_dedup_brute_force(spark, root):
             partners[a.fid] += 1
             partners[b.fid] += 1
             for x, y in ((a, b), (b, a)):
-                if y.area > x.area or (y.area == x.area and y.source_id < x.source_id):
+                if (-y.area, y.source_id, bytes(y.geometry)) < (-x.area, x.source_id, bytes(x.geometry)):
                     dropped[x.fid] = True
     fp = conflation.measured(sources.source_footprints(spark, root))
     got = {r.id: (r.dropped, r.n_partners) for r in conflation.dedup_flags(fp).collect()}
     assert got == {k: (dropped[k], partners[k]) for k in partners}
 
 
+def test_one_id_with_several_geometries(spark):
+    """Three shifted squares under one id take one place among the nearest;
+    of two equal squares under one id, one is dropped. All are made up."""
+    square = lambda x, side=4.0: wkb.encode([[np.array([(x, 0.0), (x + side, 0.0), (x + side, side), (x, side), (x, 0.0)])]])
+    row = lambda source, name, g: (source, name, "DE11", g, None, None, None, None, None)
+    rows = [row("gov-a", "g", square(0)), *(row("osm", "o1", square(1 + k)) for k in range(3)), row("osm", "o2", square(6))]
+    # o2 has two nearer gov neighbours, so only g itself can make the pair of g and o2
+    rows += [row("gov-a", "g2", square(5.8)), row("gov-a", "g3", square(6.3))]
+    fp = conflation.measured(spark.createDataFrame(rows, sources.schemas.SOURCE_FOOTPRINTS))
+    assert {r.right_id for r in conflation.knn_pairs(fp, k=2).filter("left_id = 'g'").collect()} == {"o1", "o2"}
+    flags = [r.dropped for r in conflation.dedup_flags(fp.filter("source_id = 'o1'")).collect()]
+    assert flags.count(False) == 1
+
+
 def test_optimal_subsets_exhaustive(spark, root):
     fp = conflation.measured(sources.source_footprints(spark, root))
     cands = conflation.target_candidates(fp).collect()

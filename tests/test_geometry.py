@@ -102,6 +102,8 @@ def test_repair_statuses():
     status, fixed = planar.repair(poly(rect(0, 0, 4, 4, close=False)[::-1]))
     assert status == "repaired" and wkb.ring_signed_area(fixed[0][0]) > 0 and len(fixed[0][0]) == 5
     assert planar.repair(poly(np.array([(0, 0), (1, 0), (1, 0), (0, 0)])))[0] == "removed"
+    flat = poly(np.array([(0.0, 0.0), (4.0, 4.0), (2.0, 2.0), (0.0, 0.0)]))
+    assert planar.repair(flat) == ("removed", None)
 
 
 def test_shape_descriptors_rectangle():
