@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buildstock.operators import attrs
@@ -90,16 +90,21 @@ def register_profile(name: str, fn: Callable[[DataFrame], DataFrame]) -> None:
     PROFILES[name] = fn
 
 
-def write_by_region(rows: DataFrame, out: str, replace: bool = False) -> None:
+def write_by_region(
+    rows: DataFrame, out: str, replace: bool = False, order: list[Column] | None = None, rows_per_group: int | None = None
+) -> None:
     """One file set per nuts_id under ``out/nuts_id=<code>/``, rows sorted by
     source type, region_id and city_id (those that the format has), so
     row-group statistics prune filters on them. Range partitioning lets a
     large region spread over several tasks and files. With ``replace`` the
     regions written replace their earlier copies (and only those); otherwise
-    regions are added and nothing existing is removed."""
+    regions are added and nothing existing is removed. ``order`` sorts regions
+    by other keys, and ``rows_per_group`` sets the size of row groups."""
     layout = {"geometry_source": attrs.source_type(F.col("geometry_source")), "region_id": F.col("region_id"), "city_id": F.col("city_id")}
-    keys = [F.col("nuts_id"), *(key for name, key in layout.items() if name in rows.columns), F.col("id")]
+    keys = [F.col("nuts_id"), *(order or [key for name, key in layout.items() if name in rows.columns]), F.col("id")]
     writer = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).write.partitionBy("nuts_id")
+    if rows_per_group:
+        writer = writer.option("parquet.block.row.count.limit", rows_per_group)
     if replace:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buildstock import sources
-from buildstock.operators import export, ingest, inventory
+from buildstock.operators import export, ingest, inventory, layout
 from buildstock.session import cut_lineage, scratch_path
 
 
@@ -107,3 +107,32 @@ def version_publish(
     for p in phases[1:]:
         out_df = out_df.unionByName(p)
     return out_df.select("nuts_id", "format", "action")
+
+
+def bbox_sorted_layout(spark: SparkSession, root: str, out: str | None = None, box_metres: float = 1_000.0) -> DataFrame:
+    """Write every region twice, in the published order (``before``) and along
+    a space-filling curve (``after``), and compare how many row groups a filter
+    for a box in the region skips.
+
+    The box lies around the building with the region's smallest id. Both
+    layouts stay in ``out`` with complete envelopes in ``bbox``.
+    """
+    target = out or scratch_path(spark, "layout")
+    b = layout.with_envelope(sources.footprints(spark, root, normalise=False))
+    export.write_by_region(b, f"{target}/before", rows_per_group=layout.ROWS_PER_GROUP)
+    curve = layout.curve_key(layout.centre("x"), layout.centre("y"))
+    export.write_by_region(b, f"{target}/after", order=[curve], rows_per_group=layout.ROWS_PER_GROUP)
+
+    stored = {name: spark.read.schema(b.schema).parquet(f"{target}/{name}") for name in ("before", "after")}
+    first = stored["after"].groupBy("nuts_id").agg(F.min_by(F.struct(layout.centre("x").alias("x"), layout.centre("y").alias("y")), "id").alias("c"))
+    half = box_metres / 2
+    boxes = cut_lineage(first.select(
+        "nuts_id", (F.col("c.x") - half).alias("x0"), (F.col("c.y") - half).alias("y0"), (F.col("c.x") + half).alias("x1"), (F.col("c.y") + half).alias("y1")))
+    groups = [layout.group_extents(rows, boxes).withColumn("layout", F.lit(name)) for name, rows in stored.items()]
+    own = lambda name: F.col("layout") == name
+    return groups[0].unionByName(groups[1]).groupBy("nuts_id").agg(
+        F.sum(F.when(own("after"), F.col("n_rows"))).alias("n_rows"),
+        F.sum(F.when(own("after"), F.col("n_hits"))).alias("n_hits"),
+        *(column for name in stored for column in (
+            F.count_if(own(name)).cast("int").alias(f"groups_{name}"),
+            F.count_if(own(name) & F.col("skipped")).cast("int").alias(f"skipped_{name}"))))
