@@ -17,8 +17,11 @@ first; rows that repeat an id follow each other.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -28,12 +31,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from buildstock.llm.ragged import starts
+from buildstock.llm.ragged import gather, starts
 from buildstock.llm.shingles import slices, spans
 
 BLOCK_TOKENS = 1 << 20
-# texts are encoded in slices of about this many bytes, their distinct words so many at a time
+# texts are encoded in slices of about this many bytes, their new words so many at a time
 ENCODE_BYTES, ENCODE_WORDS = 4 << 20, 4_000
+# a worker remembers so many words at most; beyond, it starts anew
+KNOWN_WORDS = 1_000_000
 _LETTER, _MARK, _SPACE = (np.isin(np.arange(256), list(x)) for x in (
     b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", b"!\"#$%&()*+,-./:;=?", b" \t\n\v\f\r"))
 
@@ -56,8 +61,41 @@ def unpack(packed: bytes, width: int, start: int, stop: int) -> np.ndarray:
     return (bits.astype(np.uint32) << np.arange(width, dtype=np.uint32)).sum(axis=1, dtype=np.uint32).astype("<u4")
 
 
-def encode(tokenizer: Tokenizer, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of texts laid end to end, each followed by ``end_id``, and where
+class WordEncoder:
+    """A tokenizer with the ids of the words it has met, end to end; those of
+    number 0 are the end id."""
+
+    def __init__(self, source: str, end_id: int):
+        self.tokenizer, self.end_id = Tokenizer.from_str(source), end_id
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers, self.ids, self.begin = {}, np.array([self.end_id], dtype="<u4"), np.array([0, 1])
+
+    def numbers_of(self, words: list[str]) -> np.ndarray:
+        """Number of each word; its ids lie between that entry of ``begin`` and the next."""
+        if len(self.numbers) + len(words) > KNOWN_WORDS:
+            self._forget()
+        new, found = [w for w in words if w not in self.numbers], []
+        for k in range(0, len(new), ENCODE_WORDS):
+            found += [e.ids for e in self.tokenizer.encode_batch_fast(new[k : k + ENCODE_WORDS], add_special_tokens=False)]
+        self.numbers.update(zip(new, range(len(self.begin) - 1, len(self.begin) + len(new))))
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), "<u4", sizes.sum())])
+        self.begin = np.concatenate([self.begin, self.begin[-1] + np.cumsum(sizes)])
+        return np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+
+
+@lru_cache(maxsize=1)
+def _encoder(source: str, end_id: int) -> WordEncoder:
+    """One per worker process, for all its tasks. Those already use all cores:
+    threads of the tokenizer would only wait for each other."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordEncoder(source, end_id)
+
+
+def encode(encoder: WordEncoder, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of texts laid end to end, each followed by the end id, and where
     each text's ids start. For tokenizers that drop white space and keep
     letters apart from punctuation: every distinct piece between such places
     is encoded once."""
@@ -70,13 +108,9 @@ def encode(tokenizer: Tokenizer, data: np.ndarray, offsets: np.ndarray, end_id:
     column = pa.LargeStringArray.from_buffers(len(sizes) - 1, pa.py_buffer(sizes), pa.py_buffer(flat)).dictionary_encode()
     codes, words = column.indices.to_numpy(), column.dictionary
     del cut, solid, flat, sizes, column
-    known = []
-    for k in range(0, len(words), ENCODE_WORDS):
-        found = tokenizer.encode_batch_fast(words.slice(k, ENCODE_WORDS).to_pylist(), add_special_tokens=False)
-        known.append(pa.array([e.ids for e in found], pa.large_list(pa.uint32())))
-    known.append(pa.array([[end_id]], pa.large_list(pa.uint32())))
-    out = pa.concat_arrays(known).take(pa.array(np.insert(codes, first[1:], len(words))))
-    return out.values.to_numpy(), out.offsets.to_numpy()[first + np.arange(len(first))]
+    numbers = encoder.numbers_of(words.to_pylist())[codes]
+    ids, at = gather(encoder.ids, encoder.begin, np.insert(numbers, first[1:], 0))
+    return ids, at[first + np.arange(len(first))]
 
 
 def write_packed(docs: DataFrame, tokenizer_file: str, end_id: int, path: str) -> None:
@@ -85,10 +119,10 @@ def write_packed(docs: DataFrame, tokenizer_file: str, end_id: int, path: str) -
     width = max(1, int(Tokenizer.from_str(source.value).get_vocab_size() - 1).bit_length(), int(end_id).bit_length())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part, block = Tokenizer.from_str(source.value), TaskContext.get().partitionId(), 0
+        encoder, part, block = _encoder(source.value, end_id), TaskContext.get().partitionId(), 0
         for batch in batches:
             for row, data, offsets in slices(batch.column("text"), ENCODE_BYTES):
-                ids, at = encode(tokenizer, data, offsets, end_id)
+                ids, at = encode(encoder, data, offsets)
                 names = batch.column("doc_id").slice(row, len(at) - 1)
                 low = 0
                 while low < len(names):

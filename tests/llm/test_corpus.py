@@ -19,6 +19,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from buildstock.llm import decontaminate, exact_dedup, html_text, licences, near_dedup, packed_ids, piece_codec, quality, token_counts, toxicity
+from buildstock.llm.components import components as components_of
 from buildstock.llm.shingles import slices
 
 SCHEMA = "doc_id long, text string, score string, kept string, row string"
@@ -141,8 +142,9 @@ def test_pieces_between_letters_and_marks_encode_alone():
     """Made-up texts with marks, combining signs and special strings where words are taken apart."""
     model, odd = Tokenizer.from_file(WORDS), [
         "", "a", "don't,stop. It's≠ x", "á, b?\u0301!é.", "<|endoftext|>,a.<|startoftext|>!", "c(d)e\x1cf", "ΑΣ,ΑΣ. aΣ,b", "a'll.b'"]
-    for _, data, offsets in slices(pa.array(odd)):
-        ids, at = packed_ids.encode(model, data, offsets, 2)
+    encoder = packed_ids.WordEncoder(model.to_str(), 2)
+    for _, data, offsets in [x for _ in range(2) for x in slices(pa.array(odd))]:
+        ids, at = packed_ids.encode(encoder, data, offsets)
         assert [ids[a:b].tolist() for a, b in zip(at[:-1], at[1:])] == [[*e.ids, 2] for e in model.encode_batch(odd, add_special_tokens=False)]
 
 
@@ -151,6 +153,34 @@ def test_pieces_decode_to_the_same_text(docs):
     assert out.filter(F.col("decoded") != F.coalesce("text", F.lit(""))).count() == 0 and out.count() == docs.count()
 
 
+def test_common_words_stay_whole():
+    """The score of merges keeps English close to the library's own encoding."""
+    p, library = piece_codec.load_pieces(PIECES), sentencepiece.SentencePieceProcessor(model_file=PIECES)
+    text = "The government said that the public school would open again in the autumn, because many students had asked for it."
+    data = np.frombuffer(text.encode(), np.uint8)
+    ids, _ = piece_codec.encode(p, data, np.array([0, len(data)]))
+    assert ids.tolist() == library.encode(text)
+    assert np.exp(p.score[p.score < 0]).sum() == pytest.approx(1, abs=0.01)
+
+
+def test_round_trip_equals_both_steps(docs):
+    both = {r.doc_id: (r.piece_ids, r.text) for r in piece_codec.round_trip(docs, PIECES, "text").collect()}
+    assert both == {r.doc_id: (r.piece_ids, r.text or "") for r in piece_codec.encode_texts(docs, PIECES).collect()}
+
+
+def test_components_equal_a_plain_search(spark):
+    """A long chain, a star, a clique and pairs."""
+    rng = random.Random(4)
+    links = [(i, i + 1) for i in range(60)] + [(100, 101 + i) for i in range(50)] + [(i, j) for i in range(200, 208) for j in range(200, i)]
+    links += [(300 + 2 * i, 301 + 2 * i) for i in range(20)] + [(7, 7), (3, 2)]
+    rng.shuffle(links)
+    found = {r.node: r.component for r in components_of(spark.createDataFrame(links, "a long, b long")).collect()}
+    groups = [range(61), range(100, 151), range(200, 208)] + [range(300 + 2 * i, 302 + 2 * i) for i in range(20)]
+    assert sorted(found) == sorted(i for g in groups for i in g)
+    assert all(len({found[i] for i in g}) == 1 and found[g[0]] in g for g in groups)
+    assert components_of(spark.createDataFrame([], "a long, b long")).collect() == []
+
+
 def test_pieces_have_the_best_score():
     p = piece_codec.load_pieces(PIECES)
     known = {bytes(p.content[a:b]): i for i, (a, b) in enumerate(zip(p.begin[:-1], p.begin[1:])) if b > a and i not in set(p.byte_ids.tolist())}
