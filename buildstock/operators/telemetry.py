@@ -182,9 +182,9 @@ def method(user_agent: Column) -> Column:
     return expr
 
 
-def enrich(kept: DataFrame) -> DataFrame:
+def enrich(kept: DataFrame, *further: str) -> DataFrame:
     """Keys with at least three segments, split into version / data_type /
-    format / file / region / country, with the access method."""
+    format / file / region / country, with the access method and ``further`` columns."""
     seg = F.split("object_key", "/")
     file_name = F.element_at(seg, -1)
     region = F.substring_index(file_name, ".", 1)
@@ -203,6 +203,7 @@ def enrich(kept: DataFrame) -> DataFrame:
         F.when(F.col("user_agent") == UNKNOWN, F.lit(FORWARD_BROWSER_AGENT)).otherwise(F.col("user_agent")).alias(
             "forward_user_agent"
         ),
+        *further,
     )
 
 

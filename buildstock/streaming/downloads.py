@@ -1,106 +1,38 @@
-"""Streaming download telemetry.
-
-Posts are read as a stream in delivery order. The watermark follows the
-delivery time (``received_at``) with an allowed lateness; event times can
-be hours behind delivery, or even ahead of it (client clocks), so they are
-not a safe watermark themselves.
-
-First-seen lock per (ip, key) is a stateful operator
-(``applyInPandasWithState``): each pair buffers its records and finalises
-them in (event_time, post_id, position) order once the delivery watermark
-has passed their event time, so the result equals the batch job whenever
-records arrive within the allowed lateness. A record arriving even later is
-still decided on arrival against the pair's last kept time: nothing is lost.
-State and sinks are checkpointed, so a restart resumes without loss or
-duplicates.
+"""Download telemetry as a stream, without loss however late a post arrives.
+
+The sink holds every GET record with its enriched columns and whether it counts
+as a download (``kept``), partitioned by UTC day. A micro-batch adds its records
+and decides the 60-second lock of the touched (ip, key) pairs anew from their
+earliest new record on. What lies before stays decided: the lock looks back one
+download only. The result therefore equals the batch job over all posts
+delivered so far, in whatever order they come, and no watermark drops any.
+
+A batch reads and rewrites only days from its earliest record on. After a
+failure it is replayed: its own records are replaced, not repeated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from datetime import timedelta
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from buildstock.operators import telemetry
+from buildstock.session import cut_lineage
 from buildstock.sources.schemas import ACCESS_POSTS
 
-LOCK_MICROS = telemetry.LOCK_SECONDS * 1_000_000
-
-STATE = T.StructType(
-    [
-        T.StructField("anchor", T.LongType()),
-        T.StructField("t", T.ArrayType(T.LongType())),
-        T.StructField("post_id", T.ArrayType(T.LongType())),
-        T.StructField("pos", T.ArrayType(T.IntegerType())),
-        T.StructField("user_agent", T.ArrayType(T.StringType())),
-    ]
+PAIR = ["ip", "object_key"]
+RECORD_ID = ["post_id", "pos"]
+ENRICHED = ["version", "data_type", "format", "file_name", "region", "country", "method", "user_agent", "forward_user_agent"]
+SINK = T.StructType(
+    [T.StructField("event_time", T.TimestampType())]
+    + [T.StructField(c, T.StringType()) for c in PAIR + ENRICHED]
+    + [T.StructField("post_id", T.LongType()), T.StructField("pos", T.IntegerType())]
+    + [T.StructField("kept", T.BooleanType()), T.StructField("day", T.IntegerType())]
 )
-
-DECIDED = T.StructType(
-    [
-        T.StructField("ip", T.StringType()),
-        T.StructField("object_key", T.StringType()),
-        T.StructField("post_id", T.LongType()),
-        T.StructField("pos", T.IntegerType()),
-        T.StructField("event_time", T.TimestampType()),
-        T.StructField("user_agent", T.StringType()),
-        T.StructField("kept", T.BooleanType()),
-    ]
-)
-
-
-def _lock(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    ip, object_key = key
-    if state.exists:
-        anchor, ts, posts, poss, uas = state.get
-        ts, posts, poss, uas = list(ts), list(posts), list(poss), list(uas)
-    else:
-        anchor, ts, posts, poss, uas = None, [], [], [], []
-    for pdf in batches:
-        ts.extend(pdf["_t"].astype("int64").tolist())
-        posts.extend(pdf["post_id"].astype("int64").tolist())
-        poss.extend(pdf["pos"].astype("int64").tolist())
-        uas.extend(pdf["user_agent"].tolist())
-    wm = state.getCurrentWatermarkMs() * 1000
-    order = sorted(range(len(ts)), key=lambda i: (ts[i], posts[i], poss[i]))
-    out, rest = [], []
-    for i in order:
-        if ts[i] <= wm:
-            keep = anchor is None or abs(ts[i] - anchor) >= LOCK_MICROS
-            if keep and (anchor is None or ts[i] > anchor):
-                anchor = ts[i]
-            out.append((ip, object_key, posts[i], poss[i], ts[i], uas[i], keep))
-        else:
-            rest.append(i)
-    if rest:
-        state.update((anchor, [ts[i] for i in rest], [posts[i] for i in rest], [poss[i] for i in rest], [uas[i] for i in rest]))
-        state.setTimeoutTimestamp(int(ts[rest[0]] // 1000) + 1)
-    elif anchor is not None and anchor + LOCK_MICROS > wm:
-        # the lock can still block a record that is yet to arrive
-        state.update((anchor, [], [], [], []))
-        state.setTimeoutTimestamp(int((anchor + LOCK_MICROS) // 1000) + 1)
-    elif state.exists:
-        state.remove()
-    if out:
-        df = pd.DataFrame(out, columns=["ip", "object_key", "post_id", "pos", "_t", "user_agent", "kept"])
-        df["event_time"] = pd.to_datetime(df["_t"].astype(np.int64), unit="us", utc=True)
-        yield df[[f.name for f in DECIDED.fields]]
-
-
-def decided_records(posts: DataFrame, lateness: str = "6 hours") -> DataFrame:
-    """Streaming GET records with their final ``kept`` flag."""
-    watermarked = posts.withWatermark("received_at", lateness)
-    records, _ = telemetry.parse_posts(watermarked)
-    gets, _ = telemetry.object_gets(records)
-    gets = gets.withColumn("_t", F.unix_micros("event_time")).select("ip", "object_key", "post_id", "pos", "_t", "user_agent", "received_at")
-    return gets.groupBy("ip", "object_key").applyInPandasWithState(
-        _lock, DECIDED, STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
+COUNTS = "window_start timestamp, region string, n long, n_ips long, day int"
 
 
 def read_deliveries(spark: SparkSession, delivery_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -117,91 +49,82 @@ def quarantine(posts: DataFrame) -> DataFrame:
     )
 
 
-def run_downloads(
-    spark: SparkSession,
-    delivery_dir: str,
-    sink_dir: str,
-    checkpoint_dir: str,
-    lateness: str = "6 hours",
-    until_done: bool = True,
-):
-    """Enriched, de-duplicated downloads into a Parquet sink (exactly once
-    through the file sink's log), and rejected input into ``{sink}_quarantine``.
-    With ``until_done`` the stream runs over everything delivered so far."""
-    posts = read_deliveries(spark, delivery_dir)
-    enriched = telemetry.enrich(decided_records(posts, lateness).filter("kept"))
-    q1 = (
-        enriched.writeStream.format("parquet")
-        .option("path", sink_dir)
-        .option("checkpointLocation", f"{checkpoint_dir}/downloads")
-        .outputMode("append")
-    )
-    q2 = (
-        quarantine(read_deliveries(spark, delivery_dir)).writeStream.format("parquet")
-        .option("path", f"{sink_dir}_quarantine")
-        .option("checkpointLocation", f"{checkpoint_dir}/quarantine")
-        .outputMode("append")
-    )
-    if until_done:
-        q1 = q1.trigger(availableNow=True)
-        q2 = q2.trigger(availableNow=True)
-    queries = [q1.start(), q2.start()]
-    if until_done:
-        for q in queries:
-            q.awaitTermination()
-    return queries
+def _write_days(rows: DataFrame, path: str, *order: str) -> None:
+    """Replace the days in ``rows``, a large day spread over several tasks."""
+    rows.repartitionByRange("day", *order).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+
+
+def decide(known: DataFrame, new: DataFrame) -> DataFrame:
+    """``known`` and ``new`` records with ``kept`` as the lock has it for all of
+    them together; ``changed`` marks those decided anew."""
+    since = new.groupBy(*PAIR).agg(F.min("event_time").alias("since"))
+    lock = F.make_dt_interval(secs=F.lit(telemetry.LOCK_SECONDS))
+    rows = known.join(new.select(*RECORD_ID), RECORD_ID, "left_anti").unionByName(new.withColumn("kept", F.lit(False))).join(since, PAIR, "left")
+    # the download just before the first new record can still block it
+    anew = (F.col("event_time") >= F.col("since")) | (F.col("kept") & (F.col("event_time") > F.col("since") - lock))
+    rows = cut_lineage(rows.withColumn("changed", F.coalesce(anew, F.lit(False))).drop("since"))
+    return rows.filter(~F.col("changed")).unionByName(telemetry.first_seen(rows.filter("changed").drop("kept")))
 
 
-def _hourly_batch(store_dir: str, counts_dir: str):
+def _update(sink_dir: str, counts_dir: str | None):
     def run(batch: DataFrame, batch_id: int) -> None:
-        # the batch feeds two actions: keep it instead of recomputing the
-        # stateful operator for each
+        spark = batch.sparkSession
         batch = batch.persist()
-        tz = batch.sparkSession.conf.get("spark.sql.session.timeZone")
-        rows = batch.select(telemetry.hour_start(F.col("event_time")).alias("window_start"), "region", "ip").withColumns(
-            {"day": telemetry.utc_field(F.col("window_start"), "yyyyMMdd", tz), "batch": F.lit(batch_id)}
-        )
-        # (day, batch) partitions: a replayed batch overwrites only its own rows
-        rows.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "day", "batch"
-        ).parquet(store_dir)
-        # the days of one micro-batch are few (bounded by its time span)
-        touched = [r.day for r in rows.select("day").distinct().collect()]
+        quarantine(batch).write.mode("overwrite").parquet(f"{sink_dir}_quarantine/batch={batch_id}")
+        gets, _ = telemetry.object_gets(telemetry.parse_posts(batch)[0])
+        day = telemetry.utc_field(F.col("event_time"), "yyyyMMdd", spark.conf.get("spark.sql.session.timeZone")).cast("int")
+        new = cut_lineage(telemetry.enrich(gets, *RECORD_ID).withColumn("day", day))
         batch.unpersist()
-        if not touched:
+        lock = timedelta(seconds=telemetry.LOCK_SECONDS)
+        first = new.agg(F.min("event_time").alias("event_time")).select((F.col("event_time") - F.lit(lock)).alias("event_time")).select(day.alias("day")).first().day
+        if first is None:
             return
-        stored = batch.sparkSession.read.parquet(store_dir).filter(F.col("day").isin(touched))
-        recount = stored.groupBy("day", "window_start", "region").agg(
-            F.count(F.lit(1)).alias("n"), F.countDistinct("ip").alias("n_ips")
-        )
-        recount.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(
-            counts_dir
-        )
+        rows = cut_lineage(decide(spark.read.schema(SINK).parquet(sink_dir).filter(F.col("day") >= first), new))
+        # the days between the earliest record of a batch and now are few
+        days = [r.day for r in rows.filter("changed").select("day").distinct().collect()]
+        rows = rows.filter(F.col("day").isin(days)).select(*SINK.fieldNames())
+        _write_days(rows, sink_dir, "object_key", "ip")
+        if counts_dir:
+            counted = rows.groupBy("day", telemetry.hour_start(F.col("event_time")).alias("window_start"), "region").agg(
+                F.count_if("kept").alias("n"), F.count_distinct(F.when(F.col("kept"), F.col("ip"))).alias("n_ips")
+            )
+            _write_days(counted, counts_dir, "window_start")
 
     return run
 
 
-def run_hourly(
+def run_downloads(
     spark: SparkSession,
     delivery_dir: str,
-    store_dir: str,
-    counts_dir: str,
+    sink_dir: str,
     checkpoint_dir: str,
-    lateness: str = "6 hours",
+    counts_dir: str | None = None,
+    files_per_batch: int = 1,
     until_done: bool = True,
 ):
-    """Kept downloads per hour and region with distinct addresses. Each
-    micro-batch stores its (hour, region, ip) rows and recounts only the
-    days it touched, so late rows within the lateness update their hour
-    and a replayed batch changes nothing."""
-    posts = read_deliveries(spark, delivery_dir)
-    enriched = telemetry.enrich(decided_records(posts, lateness).filter("kept"))
-    w = enriched.writeStream.foreachBatch(_hourly_batch(store_dir, counts_dir)).option(
-        "checkpointLocation", f"{checkpoint_dir}/hourly"
+    """Keep ``sink_dir`` up to date with the deliveries (see ``read_downloads``)
+    and write rejected input to ``{sink_dir}_quarantine``. With ``counts_dir``
+    each batch also recounts the hours of the days it changed (see
+    ``read_hourly``). With ``until_done`` the stream ends when everything
+    delivered so far is done; it goes on from ``checkpoint_dir`` next time."""
+    # both tables exist from the start: a batch reads what earlier ones wrote
+    spark.createDataFrame([], SINK).write.mode("append").partitionBy("day").parquet(sink_dir)
+    if counts_dir:
+        spark.createDataFrame([], COUNTS).write.mode("append").partitionBy("day").parquet(counts_dir)
+    writer = read_deliveries(spark, delivery_dir, files_per_batch).writeStream.foreachBatch(_update(sink_dir, counts_dir)).option(
+        "checkpointLocation", checkpoint_dir
     )
+    query = (writer.trigger(availableNow=True) if until_done else writer).start()
     if until_done:
-        w = w.trigger(availableNow=True)
-    q = w.start()
-    if until_done:
-        q.awaitTermination()
-    return q
+        query.awaitTermination()
+    return query
+
+
+def read_downloads(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """De-duplicated, enriched downloads of all posts processed so far."""
+    return spark.read.schema(SINK).parquet(sink_dir).filter("kept").drop("kept", "day", *RECORD_ID)
+
+
+def read_hourly(spark: SparkSession, counts_dir: str) -> DataFrame:
+    """Downloads (n) and distinct addresses (n_ips) per hour and region."""
+    return spark.read.schema(COUNTS).parquet(counts_dir).filter("n > 0").drop("day")
