@@ -205,7 +205,8 @@ def check_rows(rows: DataFrame, most: int = HEIGHT) -> DataFrame:
     """
     tree = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
     leaves = rows.select(tree.alias("tree"), F.unhex("leaf").alias("digest"), F.struct("doc_id", F.unhex("shown").alias("shown")).alias("name"))
-    sources = _layers(_ranked(leaves, ["name.doc_id", "digest"]), most)
+    # stored first: finding the bounds of the sorted partitions reads the rows once more
+    sources = _layers(_ranked(store(leaves, "leaf-digests"), ["name.doc_id", "digest"]), most)
     dataset = _layers(_ranked(_tops(sources, most).select(F.lit("").alias("tree"), F.col("tree").alias("name"), "digest"), ["name"]), most)
     root = _tops(dataset, most).select("tree", F.lower(F.hex("digest")).alias("root"))
     start = root.select("tree", F.lit(b"").alias("top"), F.array().cast(PATH).alias("path"))
