@@ -9,16 +9,18 @@ content region, and all its blocks are returned, short ones too. Scripts and con
 forms, adverts, notices and comments by tag, role or class, unless they hold
 most of the text: then the name says nothing about the content.
 
-Null, empty and text-free pages give an empty text.
+Null, empty and text-free pages give an empty text. Repeated rows are read each
+on its own. Pages of any length are read whole, in time that grows with their
+length, however deep their elements are nested.
 """
 
 from __future__ import annotations
 
-import os
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -30,6 +32,8 @@ ASIDES = set("nav footer aside form dialog menu".split())
 SECTIONS = set("article main section div td body".split())
 BLOCKS = SECTIONS | set("""address blockquote caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hgroup hr html li ol p
 pre summary table tbody tfoot thead th tr ul""".split())
+# ids of other elements, headings above all, are link targets and repeat their text
+_CONTAINERS = set("details div dl fieldset header ol section table td ul".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _DISCUSSION = r"comments?|disqus|replies|respond"
 _NAMES = (rf"(?:{_DISCUSSION}|ads?|advert[a-z]*|banner|breadcrumbs?|cookies?|consent|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|"
@@ -52,45 +56,70 @@ _IN_TABLES = set("caption tbody td tfoot th thead tr".split())
 KERNEL = np.exp(-0.5 * (np.arange(-2, 3) / 1.0) ** 2)
 
 
+class _Region(NamedTuple):
+    """An element that is a section or an aside, and the region around it."""
+
+    parent: int
+    section: bool = True
+    aside: bool = False
+    talk: bool = False
+    name: str = ""
+
+
+class _Part(NamedTuple):
+    """A run of text between two tags."""
+
+    text: str
+    region: int
+    linked: bool
+
+
+class _Block(NamedTuple):
+    """The text between two block-level tags."""
+
+    text: str
+    tags: int
+    region: int
+    linked: int
+
+
 class _Blocks(HTMLParser):
-    """Blocks as (parts, tags, sections); a part is a run of text with the
-    asides it stands in and whether it is linked."""
+    """Blocks of a page and the tree of its regions. Regions are numbered as
+    they open, so a region's number is higher than that of the one around it."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.found: list[tuple[list[tuple[str, tuple[int, ...], bool]], int, tuple[int, ...]]] = []
+        self.found: list[tuple[list[_Part], int, int]] = []
+        self.regions = [_Region(0)]
+        self.region = 0
         self.open: list[tuple[str, bool, bool]] = []
-        self.sections: list[int] = [0]
-        self.asides: tuple[int, ...] = ()
-        self.parts: list[tuple[str, tuple[int, ...], bool]] = []
-        self.articles: set[int] = set()
-        self.mains: set[int] = set()
-        self.talks: set[int] = set()
-        self.tags = self.skipping = self.made = self.links = 0
+        # places in ``open`` of the elements of each name
+        self.places: dict[str, list[int]] = defaultdict(list)
+        self.parts: list[_Part] = []
+        self.tags = self.skipping = 0
 
     def end_block(self) -> None:
         if self.parts:
-            self.found.append((self.parts, self.tags, tuple(self.sections)))
+            self.found.append((self.parts, self.tags, self.region))
         self.parts, self.tags = [], 0
 
-    def end_element(self) -> str:
-        name, skipped, aside = self.open.pop()
-        self.skipping -= skipped
-        self.links -= name == "a"
-        if aside:
-            self.asides = self.asides[:-1]
-        if name in SECTIONS:
-            self.sections.pop()
-        return name
+    def innermost(self, names: Iterable[str]) -> int:
+        """Place of the innermost open element with one of the names, or -1."""
+        return max((self.places[n][-1] for n in names if self.places[n]), default=-1)
+
+    def end_from(self, place: int) -> None:
+        """End the open element at a place and all within it."""
+        while len(self.open) > place:
+            name, skipped, region = self.open.pop()
+            self.places[name].pop()
+            self.skipping -= skipped
+            if region:
+                self.region = self.regions[self.region].parent
 
     def end_implied(self, ended: set[str], within: set[str]) -> None:
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] in ended:
-                while len(self.open) > i:
-                    self.end_element()
-                return
-            if self.open[i][0] in within:
-                return
+        place = self.innermost(ended)
+        if place > self.innermost(within - ended):
+            self.end_from(place)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -101,93 +130,95 @@ class _Blocks(HTMLParser):
             if tag in _ENDED_BY:
                 self.end_implied(*_ENDED_BY[tag])
         elif tag == "br" and not self.skipping:
-            self.parts.append((" ", self.asides, False))
+            self.parts.append(_Part(" ", self.region, False))
         if tag in VOID:
             return
         given = dict(attrs)
         skipped = tag in SKIPPED or "hidden" in given
-        named = [given.get("class") or "", given.get("id") or ""]
-        page_header = tag == "header" and not any(t in ("article", "main") for t, *_ in self.open)
+        named = [given.get("class") or "", (given.get("id") or "") if tag in _CONTAINERS else ""]
+        page_header = tag == "header" and self.innermost(("article", "main")) < 0
         aside = tag in ASIDES or page_header or given.get("role") in _ROLES or (
             tag not in ("html", "body", "article", "main") and any(n and _ASIDE.search(n) for n in named))
-        self.open.append((tag, skipped, aside))
+        section = tag in SECTIONS
+        self.places[tag].append(len(self.open))
+        self.open.append((tag, skipped, aside or section))
         self.skipping += skipped
-        self.links += tag == "a"
-        if aside:
-            self.made += 1
-            self.asides += (self.made,)
-            if any(_TALK.search(n) for n in named):
-                self.talks.add(self.made)
-        if tag in SECTIONS:
-            self.made += 1
-            self.sections.append(self.made)
-            if tag == "article":
-                self.articles.add(self.made)
-            elif tag == "main" or given.get("role") == "main":
-                self.mains.add(self.made)
+        if aside or section:
+            talk = aside and any(_TALK.search(n) for n in named)
+            name = tag if tag == "article" else "main" if section and (tag == "main" or given.get("role") == "main") else ""
+            self.regions.append(_Region(self.region, section, aside, talk, name))
+            self.region = len(self.regions) - 1
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
         if tag in BLOCKS:
             self.end_block()
-        if any(t == tag for t, *_ in self.open):
-            while self.end_element() != tag:
-                pass
+        if self.places[tag]:
+            self.end_from(self.places[tag][-1])
 
     def handle_data(self, data: str) -> None:
         if not self.skipping:
-            self.parts.append((data, self.asides, self.links > 0))
-
-    def misnamed(self) -> set[int]:
-        """Asides that hold most of the text of all articles, or of the page if
-        it has none. Discussions can be longer than what they discuss; they
-        count only if there is no other text."""
-        declared = self.articles | self.mains
-        every = [(len(data.strip()), asides, not declared.isdisjoint(sections)) for parts, _, sections in self.found for data, asides, _ in parts]
-        texts = [t for t in every if t[0] and self.talks.isdisjoint(t[1])] or [t for t in every if t[0]]
-        texts = [t for t in texts if t[2]] or texts
-        held: dict[int, int] = defaultdict(int)
-        for n, asides, _ in texts:
-            for a in asides:
-                held[a] += n
-        total = sum(n for n, *_ in texts)
-        return {a for a, n in held.items() if 2 * n > total}
-
-    def blocks(self) -> list[tuple[str, int, tuple[int, ...], int]]:
-        """(text, tags, sections, linked characters) of blocks with text
-        outside the asides."""
-        kept = self.misnamed()
-        out = []
-        for parts, tags, sections in self.found:
-            used = [(data, linked) for data, asides, linked in parts if kept.issuperset(asides)]
-            text = _SPACE.sub(" ", "".join(data for data, _ in used)).strip()
-            if text:
-                out.append((text, tags, sections, sum(len(data) for data, linked in used if linked)))
-        return out
+            self.parts.append(_Part(data, self.region, bool(self.places["a"])))
 
+    def within(self, marked: Iterable[bool]) -> list[bool]:
+        """Per region, whether it or one around it is marked."""
+        out: list[bool] = []
+        for i, (region, mark) in enumerate(zip(self.regions, marked)):
+            out.append(mark or (i > 0 and out[region.parent]))
+        return out
 
-def _inside(path: tuple[int, ...], kind: set[int]) -> tuple[int, ...]:
-    """``path`` down to its first section of a kind; empty if it has none."""
-    return next((path[: i + 1] for i, s in enumerate(path) if s in kind), ())
+    def totals(self, amounts: Iterable[tuple[int, int]]) -> list[int]:
+        """Per region, the sum of the (region, amount) pairs in it."""
+        out = [0] * len(self.regions)
+        for region, n in amounts:
+            out[region] += n
+        for i in range(len(out) - 1, 0, -1):
+            out[self.regions[i].parent] += out[i]
+        return out
 
+    def excluded(self) -> list[bool]:
+        """Per region, whether it is in an aside. Elements that hold most of the
+        text of all articles, or of the page if it has none, are no asides.
+        Discussions can be longer than what they discuss; they count only if
+        there is no other text."""
+        talk = self.within(r.talk for r in self.regions)
+        declared = self.within(bool(r.name) for r in self.regions)
+        every = [(p.region, len(p.text.strip())) for parts, _, _ in self.found for p in parts]
+        texts = [t for t in every if t[1] and not talk[t[0]]] or every
+        held = self.totals([t for t in texts if t[1] and declared[t[0]]] or texts)
+        return self.within(r.aside and 2 * n <= held[0] for r, n in zip(self.regions, held))
+
+    def blocks(self) -> list[_Block]:
+        """Blocks with text outside the asides."""
+        excluded = self.excluded()
+        out = []
+        for parts, tags, region in self.found:
+            used = [p for p in parts if not excluded[p.region]]
+            text = _SPACE.sub(" ", "".join(p.text for p in used)).strip()
+            if text:
+                out.append(_Block(text, tags, region, sum(len(p.text) for p in used if p.linked)))
+        return out
 
-def _region(blocks: list[tuple[str, int, tuple[int, ...], int]], clustered: np.ndarray, parser: _Blocks) -> int:
-    """The smallest section that encloses the section with most of the
-    clustered text and every other clustered block of running text. Inside an
-    article or main element only what such elements hold counts."""
-    held: dict[int, int] = defaultdict(int)
-    for (text, _, sections, _), good in zip(blocks, clustered):
-        for s in sections if good else ():
-            held[s] += len(text)
-    # sections are numbered as they open, so the highest number is the innermost
-    core = max((s for s, n in held.items() if 2 * n > held[0]), default=0)
-    paths = [next(p[: p.index(core) + 1] for _, _, p, _ in blocks if core in p)]
-    paths += [p for (text, _, p, linked), good in zip(blocks, clustered) if good and len(text) - linked >= max(PROSE, linked)]
-    for kind in (parser.articles, parser.mains):
-        if _inside(paths[0], kind):
-            paths = [p for p in (_inside(p, kind) for p in paths) if p]
-            break
-    return os.path.commonprefix(paths)[-1]
+    def content(self, blocks: list[_Block], clustered: np.ndarray) -> list[bool]:
+        """Per region, whether it is in the smallest section that encloses the
+        section with most of the clustered text and every other clustered block
+        of running text. Inside an article or main element only what such
+        elements hold counts."""
+        good = [b for b, c in zip(blocks, clustered) if c]
+        held = self.totals((b.region, len(b.text)) for b in good)
+        core = max((i for i, r in enumerate(self.regions) if r.section and 2 * held[i] > held[0]), default=0)
+        needed = [core] + [b.region for b in good if len(b.text) - b.linked >= max(PROSE, b.linked)]
+        for name in ("article", "main"):
+            # the outermost element of the name around each region, or 0
+            outer = [0]
+            for i, r in enumerate(self.regions[1:], 1):
+                outer.append(outer[r.parent] or (i if r.name == name else 0))
+            if outer[core]:
+                needed = [outer[i] for i in needed if outer[i]]
+                break
+        around = self.totals((i, 1) for i in needed)
+        chosen = max(i for i, r in enumerate(self.regions) if r.section and around[i] == len(needed))
+        return self.within(i == chosen for i in range(len(self.regions)))
 
 
 def main_text(page: str) -> str:
@@ -199,11 +230,11 @@ def main_text(page: str) -> str:
     blocks = parser.blocks()
     if not blocks:
         return ""
-    ratio = np.array([len(text) / (1 + tags) for text, tags, _, _ in blocks])
+    ratio = np.array([len(b.text) / (1 + b.tags) for b in blocks])
     weight = np.convolve(np.ones(len(ratio) + 4), KERNEL, "valid")
     smooth = np.convolve(np.pad(ratio, 2), KERNEL, "valid") / weight
-    region = _region(blocks, smooth >= smooth.mean() - smooth.std(), parser)
-    return "\n".join(text for text, _, sections, _ in blocks if region in sections)
+    content = parser.content(blocks, smooth >= smooth.mean() - smooth.std())
+    return "\n".join(b.text for b in blocks if content[b.region])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -230,6 +231,22 @@ def test_page_text_is_not_lost_by_names_around_it(around):
     assert html_text.main_text(page) == f"{text}\n{text}"
 
 
+def test_headings_keep_telling_ids():
+    part = "Some running text about this matter, long enough for an article."
+    names = ["cookies", "related", "menu"]
+    body = "".join(f'<h2 id="{n}">{n}</h2><p>{part}</p>' for n in names)
+    page = f'<body><div id="menu"><a href=x>Home</a></div><article>{body}<div id="related"><a href=y>More</a></div></article></body>'
+    assert html_text.main_text(page) == "\n".join(t for n in names for t in (n, part))
+
+
+def test_deeply_nested_page_is_read_in_little_time():
+    start = time.perf_counter()
+    text = "Some running text about this matter, long enough for an article."
+    for opening in ("", "<p><table>"):
+        assert html_text.main_text(opening + f"<div>{text}" * 20000) == "\n".join([text] * 20000)
+    assert time.perf_counter() - start < 10
+
+
 def test_licence_notices(spark):
     rows = [(1, "Some text.\nReleased under the MIT License.\nMore."), (2, "released under the mit licence, the MIT license"), (3, None), (4, ""),
             (5, "This work is licensed under the GNU General Public License, version 3."), (6, "the license of the driver was released")]
