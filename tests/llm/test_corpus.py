@@ -243,8 +243,8 @@ def test_deeply_nested_page_is_read_in_little_time():
     start = time.perf_counter()
     text = "Some running text about this matter, long enough for an article."
     for opening in ("", "<p><table>"):
-        # the first block has more tags than the equal rest, so it may fall under the threshold
-        assert html_text.main_text(opening + f"<div>{text}" * 20000).count(text) >= 19999
+        # the first and last block differ in tags from the equal rest and may fall under the threshold
+        assert html_text.main_text(opening + f"<div>{text}" * 20000).count(text) >= 19998
     assert time.perf_counter() - start < 10
 
 
