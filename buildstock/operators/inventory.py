@@ -8,9 +8,17 @@ listing millions of keys is a projection plus one aggregation.
 
 from __future__ import annotations
 
+import posixpath
+import shutil
+from collections.abc import Iterator
+
+import pandas as pd
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buildstock.session import cut_lineage
+
 
 PUBLIC_BUCKET = "bstock-public"
 # Dataset versions by number, as used in map filters and file paths.
@@ -115,6 +123,29 @@ def bundle(objects: DataFrame, version: str, prefix: str, fmt: str) -> DataFrame
     ).select("key", "nuts_id", "size_bytes", F.element_at(segments(F.col("key")), -1).alias("entry_name"))
 
 
+def copy_objects(listed: DataFrame, store: str, out: str) -> DataFrame:
+    """Copies the listed objects (key) from ``store`` to ``out``, both an
+    absolute path or URI that every executor reaches, and returns key and
+    copied_bytes. Tasks stream one object at a time, so size doesn't matter; a
+    repeated task writes the same objects again. Missing objects end the job."""
+
+    def copied(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        source, source_root = fs.FileSystem.from_uri(store)
+        target, target_root = fs.FileSystem.from_uri(out)
+        for batch in batches:
+            sizes = []
+            for key in batch["key"]:
+                path = posixpath.join(target_root, key)
+                target.create_dir(posixpath.dirname(path), recursive=True)
+                with source.open_input_stream(posixpath.join(source_root, key), compression=None) as read, \
+                        target.open_output_stream(path, compression=None) as write:
+                    shutil.copyfileobj(read, write, 8 << 20)
+                    sizes.append(write.tell())
+            yield pd.DataFrame({"key": batch["key"], "copied_bytes": sizes})
+
+    return cut_lineage(listed.select("key").distinct().mapInPandas(copied, "key string, copied_bytes bigint"))
+
+
 def scan(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
     """Inventory of a real folder or bucket prefix: key (path relative to
     ``root``), size and modification time. Only file metadata is selected,

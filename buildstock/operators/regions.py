@@ -72,6 +72,15 @@ def rebuild_missing_boundaries(areas: DataFrame) -> DataFrame:
     return rebuilt.withColumn("area", geometry.measures(F.col("geometry")).area).drop("_kids", "n_with_geometry")
 
 
+def with_boundaries(statistics: DataFrame, areas: DataFrame) -> DataFrame:
+    """Adds area_name and boundary (geometry) of each row's area_id; missing
+    boundaries are rebuilt from their parts. Unknown areas keep NULL."""
+    rebuilt = rebuild_missing_boundaries(areas).select("area_id", F.col("geometry").alias("_rebuilt"))
+    known = areas.select("area_id", F.trim("area_name").alias("area_name"), "geometry").dropDuplicates(["area_id"])
+    known = known.join(rebuilt, "area_id", "left").withColumn("geometry", F.coalesce("geometry", "_rebuilt")).drop("_rebuilt")
+    return statistics.join(known, "area_id", "left")
+
+
 def similarity(query: Column, name: Column) -> Column:
     """Fuzzy score of a name for a search text: 1.0 equal, 0.9 prefix, 0.7
     substring, else matching positions / longer length * 0.5. The text is

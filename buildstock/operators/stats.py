@@ -129,3 +129,12 @@ def building_statistics(b: DataFrame, key: str) -> DataFrame:
     aggs += [F.sum("area").alias("footprint_area"), F.sum(F.col("area") * F.col("floors")).alias("floor_area")]
     aggs += [F.sum(F.when(st == s, F.col("area"))).alias(f"area_{s}") for s in SOURCE_TYPES]
     return b.filter(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
+
+
+def coarser_statistics(per_region: DataFrame) -> DataFrame:
+    """``building_statistics`` per NUTS3 code (region_id) added up to the codes
+    above: one row per level (0 country to 3 NUTS3) and area_id. All statistics
+    are counts and sums, so the building table is read once for all levels."""
+    codes = F.array(*[F.struct(F.lit(level).alias("level"), F.substring("region_id", 1, 2 + level).alias("area_id")) for level in range(4)])
+    sums = [F.sum(c).alias(c) for c in per_region.columns if c != "region_id"]
+    return per_region.select("*", F.inline(codes)).groupBy("level", "area_id").agg(*sums)

@@ -403,6 +403,17 @@ def region_statistics(spark: SparkSession, root: str) -> DataFrame:
     return stats.building_statistics(_with_area(spark, root), "region_id")
 
 
+def region_statistics_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """The statistics of NUTS3 regions, NUTS2, NUTS1 and countries with their
+    names and boundaries, for maps. Outdated region codes count for their
+    successors, which are those that have a boundary."""
+    from buildstock.operators import regions
+
+    b = _with_area(spark, root).withColumn("region_id", attrs.repair_region_code(F.col("region_id")))
+    levels = stats.coarser_statistics(stats.building_statistics(b, "region_id"))
+    return regions.with_boundaries(levels, sources.admin_areas(spark, root))
+
+
 TYPE_NOT_ESTIMATED_SQL = """
 SELECT id, type, type_source FROM footprints WHERE type_source <> 'estimated'
 """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -121,3 +122,21 @@ def test_code_level():
     spark = SparkSession.getActiveSession()
     df = spark.createDataFrame([("FR",), ("FR1",), ("FR11",), ("FR111",), ("FR10001",)], "c string")
     assert [r.l for r in df.select(regions.code_level(F.col("c")).alias("l")).collect()] == [0, 1, 2, 3, 3]
+
+
+def test_bundle_holds_every_listed_object(spark, tmp_path):
+    """The stored objects are made up for the test."""
+    objects = {f"v1/buildings/parquet/nuts_id={n}/{f}": os.urandom(size) for n, f, size in
+               [("DE11", "a.parquet", 10), ("DE12", "a.parquet", 3000), ("DE12", "b.parquet", 1), ("FR10", "a.parquet", 5)]}
+    for key, data in objects.items():
+        path = tmp_path / "store" / key
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(data)
+    (tmp_path / "tables").mkdir()
+    inventory.scan(spark, str(tmp_path / "store")).write.parquet(str(tmp_path / "tables" / "lake_objects.parquet"))
+    out = tmp_path / "bundle"
+    listed = lake.region_bundle_manifest(spark, str(tmp_path / "tables"), version="v1", bundle_out=str(out), store=str(tmp_path / "store")).collect()
+    assert {r.key for r in listed} == {k for k in objects if "=DE" in k}
+    assert {r.key for r in spark.read.parquet(str(out / "_manifest")).collect()} == {r.key for r in listed}
+    found = {str(p.relative_to(out)): p.read_bytes() for p in (out / "v1").rglob("*.parquet")}
+    assert found == {r.key: objects[r.key] for r in listed}
