@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from buildstock.operators.spatial import point_pairs
 from buildstock.plans import buildings, conflation, spatial
 
 
@@ -36,3 +37,10 @@ def test_city_and_prefix_filters_pushed(spark, root):
 def test_spatial_joins_are_equi_joins(spark, root, job):
     p = plan(job(spark, root))
     assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
+
+
+def test_neighbours_are_joined_without_a_broadcast(spark):
+    points = spark.createDataFrame([("a", 0.0, 0.0), ("b", 3.0, 4.0)], "id string, x double, y double")
+    pairs = point_pairs(points, radius=5.0)
+    assert "Broadcast" not in plan(pairs)
+    assert {(r.l_id, r.r_id) for r in pairs.collect()} == {("a", "b"), ("b", "a")}
