@@ -64,7 +64,9 @@ def write_regions(b: DataFrame, writes: DataFrame, out: str, profile=None, repla
     ``replace`` they replace earlier copies of those regions. When that job
     fails, each region is retried alone so one bad region cannot stop the
     others; returns the regions that still failed."""
-    rows = b.join(writes.select("nuts_id"), "nuts_id", "left_semi")
+    # one short row per region: without the hint a large table is shuffled by
+    # region, and its largest region is read by one task
+    rows = b.join(F.broadcast(writes.select("nuts_id")), "nuts_id", "left_semi")
     rows = profile(rows) if profile else rows
     try:
         export.write_by_region(rows, out, replace)

@@ -72,6 +72,21 @@ def test_publish_phases(spark, tmp_path):
     assert {r.format for r in only_upload} == {"parquet"} and all(r.action == "skip" for r in only_upload)
 
 
+def test_regions_to_write_are_broadcast(spark, tmp_path, monkeypatch):
+    from buildstock.operators import export, ingest
+
+    plans = []
+    monkeypatch.setattr(export, "write_by_region", lambda rows, *_: plans.append(rows._jdf.queryExecution().executedPlan().toString()))
+    rows = spark.createDataFrame([("a", "FR11"), ("b", "DE11")], "id string, nuts_id string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for lists whose size Spark overrates
+    try:
+        assert ingest.write_regions(rows, rows.select("nuts_id").distinct(), str(tmp_path)) == []
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plans[0]
+
+
 def test_validation_reasons(spark):
     from buildstock.functions import wkb
     from buildstock.operators import ingest
