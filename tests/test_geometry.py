@@ -252,3 +252,10 @@ def test_staged_hex_equals_column_form(spark):
     a = sorted(df.select("x", "y", q.alias("q"), r.alias("r")).collect())
     b = sorted(grid.with_hex(df, "x", "y", 200.0).select("x", "y", "q", "r").collect())
     assert a == b
+
+
+def test_hausdorff_of_many_pairs():
+    square = np.array([(0.0, 0.0), (1.0, 0.0), (1.0, 1.0), (0.0, 1.0), (0.0, 0.0)])
+    rings = [square, square + 3.0, None, square * 5.0]
+    got = planar.hausdorff_batch([square] * 4, rings, at_once=20)
+    assert np.isnan(got[2]) and np.allclose(got[[0, 1, 3]], [0.0, 18**0.5, 32**0.5])

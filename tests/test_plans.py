@@ -44,3 +44,8 @@ def test_neighbours_are_joined_without_a_broadcast(spark):
     pairs = point_pairs(points, radius=5.0)
     assert "Broadcast" not in plan(pairs)
     assert {(r.l_id, r.r_id) for r in pairs.collect()} == {("a", "b"), ("b", "a")}
+
+
+@pytest.mark.parametrize("job", [spatial.radius_neighbour_counts, conflation.pair_features])
+def test_footprints_are_measured_once(spark, root, job):
+    assert "_measures(" not in plan(job(spark, root))
