@@ -46,6 +46,6 @@ def test_neighbours_are_joined_without_a_broadcast(spark):
     assert {(r.l_id, r.r_id) for r in pairs.collect()} == {("a", "b"), ("b", "a")}
 
 
-@pytest.mark.parametrize("job", [spatial.radius_neighbour_counts, conflation.pair_features])
+@pytest.mark.parametrize("job", [spatial.radius_neighbour_counts, conflation.pair_features, conflation.merged_numeric_attributes])
 def test_footprints_are_measured_once(spark, root, job):
     assert "_measures(" not in plan(job(spark, root))
