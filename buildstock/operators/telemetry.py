@@ -47,9 +47,6 @@ METHOD_RULES = (
 )
 OTHER_METHOD = "Other"
 
-# Records per post are addressed as post_id * 2^20 + position.
-_POS_BITS = 20
-
 
 def parse_posts(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(records, bad_posts). ``records`` has one row per element of each
@@ -94,13 +91,9 @@ def first_seen(gets: DataFrame, lock_seconds: int = LOCK_SECONDS) -> DataFrame:
     """Add ``kept`` to every GET record (see module docstring)."""
     w = lock_seconds * 1_000_000
     pair = ["ip", "object_key"]
-    ev = gets.withColumns(
-        {
-            "_t": F.unix_micros(F.col("event_time")),
-            "_rid": F.col("post_id") * (1 << _POS_BITS) + F.col("pos"),
-        }
-    ).withColumn("_b", F.floor(F.col("_t") / w))
-    ev = cut_lineage(ev)
+    # record ids are given once and stored, so they hold for posts of any id
+    ev = gets.withColumns({"_t": F.unix_micros(F.col("event_time")), "_rid": F.monotonically_increasing_id()})
+    ev = cut_lineage(ev.withColumn("_b", F.floor(F.col("_t") / w)))
 
     # 1. bucket aggregates and burst starts
     buckets = ev.groupBy(*pair, "_b").agg(F.min(F.struct("_t", "post_id", "pos", "_rid")).alias("_first"), F.max("_t").alias("_tmax"))
@@ -117,7 +110,7 @@ def first_seen(gets: DataFrame, lock_seconds: int = LOCK_SECONDS) -> DataFrame:
     ev2 = ev.join(buckets.select(*pair, "_b", "_first", "_nb1_b", "_nb1_rid", "_nb2_rid"), [*pair, "_b"]).join(
         prev, [*pair, "_b"], "left"
     )
-    is_start = (F.struct("_t", "post_id", "pos") == F.struct("_first._t", "_first.post_id", "_first.pos")) & (
+    is_start = (F.col("_rid") == F.col("_first._rid")) & (
         F.col("_prev_tmax").isNull() | (F.col("_prev_tmax") <= F.col("_t") - w)
     )
     ev2 = ev2.withColumn("_start", is_start)
@@ -135,7 +128,7 @@ def first_seen(gets: DataFrame, lock_seconds: int = LOCK_SECONDS) -> DataFrame:
         F.col("_rid").alias("_q"),
     )
     scan = Window.partitionBy(*pair, "_b").orderBy(
-        F.desc("_t"), F.desc("_kind"), F.desc("post_id"), F.desc("pos")
+        F.desc("_t"), F.desc("_kind"), F.desc("post_id"), F.desc("pos"), F.desc("_rid")
     ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     in_next = (
         events.unionByName(probes)
