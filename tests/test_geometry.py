@@ -259,3 +259,37 @@ def test_hausdorff_of_many_pairs():
     rings = [square, square + 3.0, None, square * 5.0]
     got = planar.hausdorff_batch([square] * 4, rings, at_once=20)
     assert np.isnan(got[2]) and np.allclose(got[[0, 1, 3]], [0.0, 18**0.5, 32**0.5])
+
+
+def test_overlay_of_many_pairs():
+    shapes = [s[0] for s in SHAPES.values()]
+    pairs = [(a, [[r + [dx, 0.5] for r in rings] for rings in b]) for a in shapes for b in shapes for dx in (0.0, 1.5, 50.0)]
+    a, b = ([wkb.encode(p) for p in side] for side in zip(*pairs))
+    got = np.array(planar.overlay_areas_batch([None, *a, a[0]], [b[0], *b, None])).T
+    assert np.allclose(got[1:-1], [planar.overlay_areas(x, [y]) for x, y in pairs])
+    assert got[0].tolist() == [0, 0, 0] and np.allclose(got[-1], [0, 56, 0])
+
+
+# two footprints with crossings so close to a wall that no number lies between
+CLOSE = (
+    poly(np.array([(2639605.73, 1440006.0), (2639612.43, 1440006.0), (2639612.43, 1440018.07), (2639605.73, 1440018.07), (2639605.73, 1440006.0)])),
+    poly(np.array([(2639605.11, 1440009.01), (2639611.81, 1440009.01), (2639611.81, 1440015.6485), (2639609.13, 1440015.6485),
+                   (2639609.13, 1440021.08), (2639605.11, 1440021.08), (2639605.11, 1440009.01)])),
+)
+
+
+def test_coverage_of_almost_touching_crossings():
+    w, inside, cover = planar.coverage(CLOSE[0], [CLOSE[1]])
+    assert w[inside & cover[:, 0]].sum() == pytest.approx(planar.overlay_areas(CLOSE[0], [CLOSE[1]])[0])
+
+
+def test_best_subsets_of_few_and_many_polygons():
+    target = poly(rect(X0, Y0, 30, 10))
+    strips = [poly(rect(X0 + 5 * i, Y0, 5, 10)) for i in range(6)]
+    members = [[CLOSE[1]], strips[:2] + strips[:1], strips, [poly(rect(X0 - 40, Y0, 60, 10)), strips[0]]]
+    targets = [CLOSE[0], target, target, target]
+    got = planar.best_subsets([wkb.encode(t) for t in targets], [[wkb.encode(m) for m in ms] for ms in members], [[str(i) for i in range(len(ms))] for ms in members])
+    assert [g[0] for g in got] == [[0], [0, 1], [0, 1, 2, 3, 4, 5], [0]]
+    inter, area_a, area_b = planar.overlay_areas(CLOSE[0], [CLOSE[1]])
+    want = [(inter / (area_a + area_b - inter), inter, area_a), (1 / 3, 100, 300), (1, 300, 300), (200 / 700, 200, 300)]
+    assert np.allclose([g[1:] for g in got], want)
