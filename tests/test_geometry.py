@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import struct
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -96,6 +97,19 @@ def test_distance_and_containment():
     assert not planar.contains_point(a, 7.1, 4.0)
 
 
+def test_distance_batch_bounds_memory():
+    turn = np.linspace(0, 2 * np.pi, 3000, endpoint=False)
+    ring = lambda x, r: np.column_stack([x + r * np.cos(turn), r * np.sin(turn)])
+    shapes = [poly(ring(0, 10)), poly(ring(20.005, 10)), poly(ring(20.02, 10)), poly(ring(0, 5)), poly(ring(15, 10)), None]
+    tracemalloc.start()
+    wkbs = [wkb.encode(s) if s else None for s in shapes]
+    near = planar.within_distance_batch(wkbs[:1] * 5, wkbs[1:], 0.01)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert near.tolist() == [True, False, True, True, False]
+    assert peak < 400e6
+
+
 def test_repair_statuses():
     ok = poly(rect(0, 0, 4, 4))
     assert planar.repair(ok)[0] == "valid"

@@ -130,3 +130,17 @@ def test_components_and_rank_on_chain(spark):
     ranked = {r.id: r.seq for r in graph.rank_within(graph.connected_components(v, e), "component", "id").collect()}
     assert ranked["v063"] == 63 and ranked["lonely"] == 0
     assert math.isclose(sum(ranked.values()), sum(range(n)))
+
+
+def test_components_shrink_the_graph(spark, monkeypatch):
+    stored, cut = [], graph.cut_lineage
+
+    def counted(df):
+        df = cut(df)
+        stored.append(df.count())
+        return df
+
+    monkeypatch.setattr(graph, "cut_lineage", counted)
+    chain = spark.range(2000).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    assert graph.connected_components(spark.range(2001), chain).filter("component != 0").count() == 0
+    assert sum(stored) < 16_000  # a chain of 2,000 edges, stored in both directions
