@@ -18,6 +18,8 @@ gathering a pair's history in one task:
    It lies in the next bucket (a window over one pair-minute) or, failing
    that, is the first record of a later non-empty bucket (a window over the
    pair's non-empty buckets, whose number is bounded by time, not volume).
+   Successors that start a burst are kept already, so only those inside a
+   burst remain: few, as most downloads take less than a minute.
 3. Kept records are those reachable from burst starts along ``succ``;
    pointer doubling marks them in O(log chain length) joins on record ids,
    each round checkpointed.
@@ -95,71 +97,71 @@ def first_seen(gets: DataFrame, lock_seconds: int = LOCK_SECONDS) -> DataFrame:
     ev = gets.withColumns({"_t": F.unix_micros(F.col("event_time")), "_rid": F.monotonically_increasing_id()})
     ev = cut_lineage(ev.withColumn("_b", F.floor(F.col("_t") / w)))
 
-    # 1. bucket aggregates and burst starts
-    buckets = ev.groupBy(*pair, "_b").agg(F.min(F.struct("_t", "post_id", "pos", "_rid")).alias("_first"), F.max("_t").alias("_tmax"))
+    # 1. bucket aggregates and burst starts; records without a time take no part
     by_pair = Window.partitionBy(*pair).orderBy("_b")
-    buckets = buckets.withColumns(
-        {
-            "_nb1_b": F.lead("_b", 1).over(by_pair),
-            "_nb1_rid": F.lead(F.col("_first._rid"), 1).over(by_pair),
-            "_nb2_rid": F.lead(F.col("_first._rid"), 2).over(by_pair),
-        }
+    buckets = ev.filter(F.col("_b").isNotNull()).groupBy(*pair, "_b").agg(
+        F.min(F.struct("_t", "post_id", "pos", "_rid")).alias("_first"), F.max("_t").alias("_tmax")
     )
-    buckets = cut_lineage(buckets)
-    prev = buckets.select(*pair, (F.col("_b") + 1).alias("_b"), F.col("_tmax").alias("_prev_tmax"))
-    ev2 = ev.join(buckets.select(*pair, "_b", "_first", "_nb1_b", "_nb1_rid", "_nb2_rid"), [*pair, "_b"]).join(
-        prev, [*pair, "_b"], "left"
+    in_burst = (F.lag("_b").over(by_pair) == F.col("_b") - 1) & (F.lag("_tmax").over(by_pair) > F.col("_first._t") - w)
+    buckets = buckets.select(*pair, "_b", F.col("_first._rid").alias("_first"), (~F.coalesce(in_burst, F.lit(False))).alias("_starts"))
+    # a later bucket's first record, unless it starts a burst and is kept anyway
+    linked = F.when(~F.col("_starts"), F.col("_first"))
+    buckets = cut_lineage(buckets.withColumns({
+        "_follows": F.coalesce(F.lag("_b").over(by_pair) == F.col("_b") - 1, F.lit(False)),
+        "_goes_on": F.coalesce(F.lead("_b").over(by_pair) == F.col("_b") + 1, F.lit(False)),
+        "_nb2_rid": F.lead(linked, 2).over(by_pair),
+    }))
+    starts = buckets.filter("_starts").select(F.col("_first").alias("_rid"))
+
+    # 2. successor at or after t + 60 s. After an empty bucket it starts a burst,
+    # so only records followed by a record of the next bucket need one
+    near = buckets.filter(F.col("_follows") | F.col("_goes_on"))
+    ev2 = ev.select(*pair, "_b", "_t", "post_id", "pos", "_rid").join(near, [*pair, "_b"])
+    ev2 = ev2.withColumn("_start", F.col("_starts") & (F.col("_rid") == F.col("_first")))
+    events = ev2.filter("_follows").select(
+        *pair, "_b", "_t", "post_id", "pos", F.lit(1).alias("_kind"), F.struct("_rid", "_start").alias("_event"), F.lit(None).alias("_probe")
     )
-    is_start = (F.col("_rid") == F.col("_first._rid")) & (
-        F.col("_prev_tmax").isNull() | (F.col("_prev_tmax") <= F.col("_t") - w)
-    )
-    ev2 = ev2.withColumn("_start", is_start)
-
-    # 2. successor at or after t + 60 s
-    events = ev2.select(*pair, "_b", "_t", "post_id", "pos", "_rid", F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("_q"))
-    probes = ev2.select(
+    probes = ev2.filter("_goes_on").select(
         *pair,
         (F.col("_b") + 1).alias("_b"),
         (F.col("_t") + w).alias("_t"),
         F.lit(None).cast("long").alias("post_id"),
         F.lit(None).cast("int").alias("pos"),
-        F.lit(None).cast("long").alias("_rid"),
         F.lit(0).alias("_kind"),
-        F.col("_rid").alias("_q"),
+        F.lit(None).alias("_event"),
+        F.struct("_rid", "_start", "_nb2_rid").alias("_probe"),
     )
     scan = Window.partitionBy(*pair, "_b").orderBy(
-        F.desc("_t"), F.desc("_kind"), F.desc("post_id"), F.desc("pos"), F.desc("_rid")
+        F.desc("_t"), F.desc("_kind"), F.desc("post_id"), F.desc("pos"), F.desc("_event._rid")
     ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    in_next = (
+    hit = F.col("_hit")
+    jump = cut_lineage(
         events.unionByName(probes)
-        .withColumn("_hit", F.last("_rid", ignorenulls=True).over(scan))
+        .withColumn("_hit", F.last("_event", ignorenulls=True).over(scan))
         .filter(F.col("_kind") == 0)
-        .select(F.col("_q").alias("_rid"), "_hit")
-    )
-    succ = ev2.join(in_next, "_rid", "left").select(
-        "_rid",
-        "_start",
-        F.when(F.col("_nb1_b") == F.col("_b") + 1, F.coalesce("_hit", "_nb2_rid")).otherwise(F.col("_nb1_rid")).alias("_next"),
+        .select(
+            "_probe._rid",
+            "_probe._start",
+            F.when(hit.isNull(), F.col("_probe._nb2_rid")).when(~hit._start, hit._rid).alias("_next"),
+        )
+        .filter(F.col("_next").isNotNull())
     )
-    succ = cut_lineage(succ)
 
-    # 3. pointer doubling from burst starts
-    marked = cut_lineage(succ.filter("_start").select("_rid"))
-    jump = cut_lineage(succ.filter(F.col("_next").isNotNull()).select("_rid", "_next"))
+    # 3. pointer doubling from the burst starts that have a successor
+    marked = jump.filter("_start").select("_rid")
+    jump = jump.select("_rid", "_next")
     while True:
         reached = marked.join(jump, "_rid").select(F.col("_next").alias("_rid"))
-        fresh = reached.join(marked, "_rid", "left_anti").distinct()
-        fresh = cut_lineage(fresh)
+        fresh = cut_lineage(reached.join(marked, "_rid", "left_anti").distinct())
         if fresh.isEmpty():
             break
         marked = cut_lineage(marked.unionByName(fresh))
-        j2 = jump.alias("a").join(jump.alias("b"), F.col("a._next") == F.col("b._rid")).select(
+        jump = cut_lineage(jump.alias("a").join(jump.alias("b"), F.col("a._next") == F.col("b._rid")).select(
             F.col("a._rid").alias("_rid"), F.col("b._next").alias("_next")
-        )
-        jump = cut_lineage(j2)
+        ))
         if jump.isEmpty():
             break
-    kept = marked.withColumn("kept", F.lit(True))
+    kept = starts.unionByName(marked).distinct().withColumn("kept", F.lit(True))
     out = ev.join(kept, "_rid", "left").withColumn("kept", F.coalesce("kept", F.lit(False)))
     return out.drop("_t", "_rid", "_b")
 
