@@ -30,3 +30,9 @@ def test_components_keep_isolated_vertices(spark):
     rows = graph.connected_components(spark.range(310), chain).collect()
     assert {r.id: r.component for r in rows} == {i: 0 if i <= 300 else i for i in range(310)}
     assert graph.connected_components(spark.range(2), chain.filter("false")).count() == 2
+
+
+def test_components_of_repeated_edges(spark):
+    edges = spark.createDataFrame([(1, 2), (1, 2), (2, 1), (3, 3), (2, 5), (None, 4)], "src long, dst long")
+    rows = graph.connected_components(spark.range(1, 6), edges).collect()
+    assert {r.id: r.component for r in rows} == {1: 1, 2: 1, 3: 3, 4: 4, 5: 1} and len(rows) == 5
