@@ -48,7 +48,9 @@ def group_extents(rows: DataFrame, boxes: DataFrame, rows_per_group: int = ROWS_
     (the group's own extent doesn't meet it, so a filter need not read it).
 
     ``rows`` is read from files written with ``rows_per_group``; ``boxes`` has
-    one row per region: nuts_id and the box as x0, y0, x1, y1.
+    one row per region: nuts_id and the box as x0, y0, x1, y1. Regions stay few
+    however many buildings they hold, so the boxes go to the rows: no row is
+    shuffled before its group is summed up.
     """
     def meets(xmin: Column, ymin: Column, xmax: Column, ymax: Column) -> Column:
         return F.coalesce((xmax >= F.col("x0")) & (xmin <= F.col("x1")) & (ymax >= F.col("y0")) & (ymin <= F.col("y1")), F.lit(False))
@@ -56,7 +58,7 @@ def group_extents(rows: DataFrame, boxes: DataFrame, rows_per_group: int = ROWS_
     sides = [F.col(f"bbox.{f}") for f in ("xmin", "ymin", "xmax", "ymax")]
     placed = rows.select(
         "nuts_id", *sides, F.col("_metadata.file_path").alias("file"), F.floor(F.col("_metadata.row_index") / rows_per_group).alias("group"))
-    groups = placed.join(boxes, "nuts_id").groupBy("nuts_id", "file", "group", "x0", "y0", "x1", "y1").agg(
+    groups = placed.join(F.broadcast(boxes), "nuts_id").groupBy("nuts_id", "file", "group", "x0", "y0", "x1", "y1").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(meets(*(F.col(f) for f in ("xmin", "ymin", "xmax", "ymax")))).alias("n_hits"),
         F.min("xmin").alias("xmin"), F.min("ymin").alias("ymin"), F.max("xmax").alias("xmax"), F.max("ymax").alias("ymax"))
     extent = meets(*(F.col(f) for f in ("xmin", "ymin", "xmax", "ymax")))

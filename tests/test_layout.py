@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from buildstock.operators import layout
 from buildstock.plans import publish
+from buildstock.session import cut_lineage
 from tests.conftest import data_root
 
 
@@ -64,3 +65,21 @@ def test_row_groups_equal_the_footers(spark, tmp_path, sf):
     rest = [c for c in table.columns if c != "bbox"]
     assert set(spark.read.parquet(f"{out}/after").columns) == set(table.columns)
     assert spark.read.parquet(f"{out}/after").select(*rest).exceptAll(table.select(*rest)).count() == 0
+
+
+def test_rows_meet_their_box_without_a_shuffle(spark, tmp_path):
+    """Made-up rows: one comes twice, one has no envelope, one no region, one region no box."""
+    path = str(tmp_path / "rows")
+    bbox = "bbox struct<xmin: double, ymin: double, xmax: double, ymax: double>"
+    near, far = (0.0, 0.0, 1.0, 1.0), (50.0, 50.0, 51.0, 51.0)
+    data = [("A", near), ("A", near), ("A", far), ("A", None), ("B", far), (None, near), ("C", near)]
+    spark.createDataFrame(data, f"nuts_id string, {bbox}").coalesce(1).write.parquet(path)
+    boxes = cut_lineage(spark.createDataFrame([("A", 1.0, 1.0, 9.0, 9.0), ("B", 1.0, 1.0, 9.0, 9.0)], "nuts_id string, x0 double, y0 double, x1 double, y1 double"))
+    groups = layout.group_extents(spark.read.parquet(path), boxes)
+    assert sorted(map(tuple, groups.collect())) == [("A", 4, 2, False), ("B", 1, 0, True)]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = layout.group_extents(spark.read.parquet(path), boxes)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
