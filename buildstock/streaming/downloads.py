@@ -54,12 +54,21 @@ def _write_days(rows: DataFrame, path: str, *order: str) -> None:
     rows.repartitionByRange("day", *order).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
 
 
+def _without(known: DataFrame, new: DataFrame) -> DataFrame:
+    """``known`` records that ``new`` doesn't replace. Only posts within the range
+    of the new ids can be replaced, so records of all others aren't shuffled."""
+    lowest, highest = new.agg(F.min("post_id"), F.max("post_id")).first()
+    in_range = F.col("post_id").between(F.lit(lowest), F.lit(highest))
+    others = known.filter(~F.coalesce(in_range, F.lit(False)))
+    return others.unionByName(known.filter(in_range).join(new.select(*RECORD_ID), RECORD_ID, "left_anti"))
+
+
 def decide(known: DataFrame, new: DataFrame) -> DataFrame:
     """``known`` and ``new`` records with ``kept`` as the lock has it for all of
     them together; ``changed`` marks those decided anew."""
     since = new.groupBy(*PAIR).agg(F.min("event_time").alias("since"))
     lock = F.make_dt_interval(secs=F.lit(telemetry.LOCK_SECONDS))
-    rows = known.join(new.select(*RECORD_ID), RECORD_ID, "left_anti").unionByName(new.withColumn("kept", F.lit(False))).join(since, PAIR, "left")
+    rows = _without(known, new).unionByName(new.withColumn("kept", F.lit(False))).join(since, PAIR, "left")
     # the download just before the first new record can still block it
     anew = (F.col("event_time") >= F.col("since")) | (F.col("kept") & (F.col("event_time") > F.col("since") - lock))
     rows = cut_lineage(rows.withColumn("changed", F.coalesce(anew, F.lit(False))).drop("since"))

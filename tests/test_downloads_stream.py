@@ -51,3 +51,15 @@ def test_late_posts_and_restarts_equal_the_batch_job(spark, tmp_path):
     before = sorted(got.collect())
     stream._update(sink, counts)(table.filter(late), 3)
     assert sorted(stream.read_downloads(spark, sink).select(want.columns).collect()) == before
+
+
+def test_only_records_that_can_be_replaced_are_joined(spark):
+    """Made-up record ids: repeated ones, one without a post, posts beside and among the new ones."""
+    ids = "post_id long, pos int"
+    known = spark.createDataFrame([(1, 0), (1, 0), (4, 0), (5, 0), (5, 1), (6, 0), (9, 0), (None, 0)], ids)
+    new = spark.createDataFrame([(4, 0), (4, 0), (5, 1), (7, 0)], ids)
+    left = stream._without(known, new)
+    assert sorted((r.post_id or 0, r.pos) for r in left.collect()) == [(0, 0), (1, 0), (1, 0), (5, 0), (6, 0), (9, 0)]
+    others = left._jdf.queryExecution().optimizedPlan().children().apply(0).toString()
+    assert "Join" not in others
+    assert stream._without(known, new.filter("false")).count() == known.count()
